@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.functions.topic_terms import label_of
+from lexitrend.functions.topic_terms import label_of, parse_number_list
 from lexitrend.settings import MAX_TOPIC_TERMS, MAX_TOPICS
 
 _NUMERIC_ARRAY = r"^ARRAY<(DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|VOID)>$"
@@ -73,6 +73,11 @@ def quarantined_topics(topics: DataFrame) -> DataFrame:
             .select("topic_id", "terms", "term_weights", "reason"))
 
 
+def parse_weight_strings(weight_text: DataFrame) -> DataFrame:
+    """(topic_id, weights_text of comma-joined numbers) -> (topic_id, weights array<double>)."""
+    return weight_text.select("topic_id", parse_number_list("weights_text").alias("weights"))
+
+
 def topic_ordinals(table: DataFrame) -> DataFrame:
     return table.select("topic_id", "topic_ord")
 

@@ -108,6 +108,4 @@ CORPUS_SQL = {
     "article_lengths": ARTICLE_LENGTHS_SQL,
     "corpus_document_frequencies": CORPUS_DOCUMENT_FREQUENCIES_SQL,
     "top_terms_by_document_frequency": TOP_TERMS_BY_DOCUMENT_FREQUENCY_SQL,
-    "load_articles_csv": "SELECT * FROM articles",
-    "load_labelled_csv": "SELECT * FROM labelled_headlines",
 }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitrend.functions.topic_terms import parse_number_list
 from lexitrend.functions.vectors import to_array, to_vector
 from lexitrend.operators import topics as TP
 from lexitrend.settings import work_path
@@ -37,11 +36,6 @@ def topic_term_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.topic_term_overlap(TP.load_topic_table(_topics(spark, tables_dir)))
 
 
-def parse_weight_strings(weight_strings: DataFrame) -> DataFrame:
-    """(topic_id, text of comma-joined numbers) -> (topic_id, weights array<double>)."""
-    return weight_strings.select("topic_id", parse_number_list("weights_text").alias("weights"))
-
-
 def vector_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic weights -> dense ML vectors -> arrays, with the vector size."""
     table = TP.load_topic_table(_topics(spark, tables_dir))

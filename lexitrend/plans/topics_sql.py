@@ -10,13 +10,6 @@ SELECT topic_id, array_to_string(from_json(terms, '["VARCHAR"]'), ',') AS label,
 FROM topics
 """
 
-PARSE_WEIGHT_STRINGS_SQL = """
-SELECT topic_id,
-       list_transform(string_split(replace(replace(term_weights, '[', ''), ']', ''), ','),
-                      lambda x: TRY_CAST(x AS DOUBLE)) AS weights
-FROM topics
-"""
-
 VECTOR_ROUND_TRIP_SQL = """
 SELECT topic_id, from_json(term_weights, '["DOUBLE"]') AS weights,
        len(from_json(term_weights, '["DOUBLE"]'))::INTEGER AS dim
@@ -26,6 +19,5 @@ FROM topics
 TOPICS_SQL = {
     "topic_ordinals": TOPIC_ORDINALS_SQL,
     "topic_labels": TOPIC_LABELS_SQL,
-    "parse_weight_strings": PARSE_WEIGHT_STRINGS_SQL,
     "vector_round_trip": VECTOR_ROUND_TRIP_SQL,
 }
