@@ -76,12 +76,22 @@ def title_keyed_update(labels: DataFrame, value_cols: list[str], hot_rows: int =
     return updated.unionByName(labels.where(F.col("title").isNull()))
 
 
-def score_corpus(features: DataFrame, topics: TopicSet, options: LabelOptions) -> DataFrame:
-    """Scores per (article, topic) under ``options``: sparse for standard, all pairs otherwise."""
+def corpus_weights(features: DataFrame, topics: TopicSet, options: LabelOptions) -> DataFrame:
+    """Per topic term: idf and the topic's S, from the corpus statistics under ``options``."""
     doc_freq = document_frequency(features, topics, substring=options.substring_df)
     n_docs = options.n_docs if options.n_docs is not None else corpus_size(features)
-    idf = smoothed_idf(doc_freq, n_docs)
-    weights = topic_weights(topics, idf)
+    return topic_weights(topics, smoothed_idf(doc_freq, n_docs))
+
+
+def score_corpus(features: DataFrame, topics: TopicSet, options: LabelOptions,
+                 weights: DataFrame | None = None) -> DataFrame:
+    """Scores per (article, topic) under ``options``: sparse for standard, all pairs otherwise.
+
+    ``weights`` fixes the corpus statistics (for example from a snapshot); by default they
+    are computed from ``features``.
+    """
+    if weights is None:
+        weights = corpus_weights(features, topics, options)
     counts = term_counts(features)
     if options.absent_tf == 0.0:
         return cosine_scores(counts, weights, options.round_places)
@@ -104,8 +114,9 @@ def label_documents(articles: DataFrame, topics: TopicSet, options: LabelOptions
 
 
 def labels_from_features(features: DataFrame, topics: TopicSet,
-                         options: LabelOptions = STANDARD) -> DataFrame:
-    scores = score_corpus(features, topics, options)
+                         options: LabelOptions = STANDARD,
+                         weights: DataFrame | None = None) -> DataFrame:
+    scores = score_corpus(features, topics, options, weights)
     best = best_topic(scores)
     labels = topics.broadcast().select("topic_id", "label")
     return (features.select("article_id", "title")

@@ -49,7 +49,12 @@ def corpus_features(articles: DataFrame, topics: TopicSet, substring_terms: bool
     The topic vocabulary is a checked, bounded set shipped to tasks as literals, so
     matching is a hash probe per token inside generated code.
     """
-    cur = current_articles(articles).select(
+    return article_features(current_articles(articles), topics, substring_terms)
+
+
+def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool = False) -> DataFrame:
+    """``corpus_features`` for rows that are already one current version per article."""
+    cur = rows.select(
         "article_id",
         strip_sequences("title").alias("title"),
         "section", "published_at",

@@ -1,0 +1,49 @@
+"""Per-article state for streaming document frequencies.
+
+This module is shipped to Python workers by value (it imports nothing from the rest of
+the package), so a streaming job does not depend on the package being installed there.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = "ingested_at timestamp, alive boolean, terms array<string>"
+DELTA_SCHEMA = "term string, delta long"
+
+
+def apply_version(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replace an article's previous version by the newest one seen in this batch.
+
+    Emits -1 for each topic term of the old version and +1 for each of the new one; the
+    row with a null term carries the change in the number of current articles.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["ingested_at"].idxmax()]
+    old_ts, old_alive, old_terms = (None, False, [])
+    if state.exists:
+        old_ts, old_alive, old_terms = state.get
+        if newest["ingested_at"] <= pd.Timestamp(old_ts):
+            return
+    new_alive = bool(newest["alive"])
+    new_terms = list(newest["terms"]) if new_alive and newest["terms"] is not None else []
+    counts: dict = {}
+    for t in (list(old_terms) if old_terms is not None else []):
+        counts[t] = counts.get(t, 0) - 1
+    for t in new_terms:
+        counts[t] = counts.get(t, 0) + 1
+    docs = int(new_alive) - int(bool(old_alive))
+    state.update((newest["ingested_at"].to_pydatetime(), new_alive, new_terms))
+    out_terms = [t for t, d in counts.items() if d != 0] + ([None] if docs != 0 else [])
+    out_deltas = [counts[t] for t in out_terms if t is not None] + ([docs] if docs != 0 else [])
+    if out_terms:
+        yield pd.DataFrame({"term": out_terms, "delta": out_deltas})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
