@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.operators.scoring import (
-    corpus_features, corpus_size, cosine_scores, cosine_scores_all_pairs, document_frequency,
-    smoothed_idf, term_counts, topic_weights,
+    corpus_features, corpus_size, cosine, cosine_scores, cosine_scores_all_pairs,
+    document_frequency, smoothed_idf, term_counts, topic_weights,
 )
 from lexitrend.operators.skew import join_per_key
 from lexitrend.operators.topics import TopicSet, shifted_labels
@@ -110,20 +110,49 @@ def label_documents(articles: DataFrame, topics: TopicSet, options: LabelOptions
     features = corpus_features(articles, topics, substring_terms=options.substring_df)
     if checkpoint:
         features = materialize(features)
-    return labels_from_features(features, topics, options)
+    return labels_from_features(features, topics, options, repartition=checkpoint)
 
 
 def labels_from_features(features: DataFrame, topics: TopicSet,
                          options: LabelOptions = STANDARD,
-                         weights: DataFrame | None = None) -> DataFrame:
-    scores = score_corpus(features, topics, options, weights)
-    best = best_topic(scores)
-    labels = topics.broadcast().select("topic_id", "label")
-    return (features.select("article_id", "title")
-            .join(best.select("article_id", "topic_id", "score"), "article_id", "left")
-            .join(labels, "topic_id", "left")
-            .select("article_id", "title", F.col("topic_id").cast("int").alias("topic_id"),
-                    "label", "score"))
+                         weights: DataFrame | None = None,
+                         repartition: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Standard labels (article_id, title, topic_id, label, score) from compact features.
+
+    One chain per article, with no join back to the corpus: matched terms are exploded
+    with ``explode_outer`` (an article without hits keeps one row with a null term),
+    counted, joined to the broadcast topic weights, summed per (article, topic) and cut
+    to the top row per article. Every step is clustered on article_id, so the chain costs
+    at most one shuffle of the compact features (``repartition`` after a checkpoint,
+    which forgets the partitioning) and none when the features come straight from the
+    per-article window. ``carry`` names per-article columns passed through to the output.
+    """
+    if weights is None:
+        weights = corpus_weights(features, topics, options)
+    keys = ["article_id", "title", *carry]
+    rows = features.select(*keys, "matched")
+    if repartition:
+        rows = rows.repartition("article_id")
+    counts = (rows.select(*keys, F.explode_outer("matched").alias("term"))
+              .groupBy(*keys, "term").agg(F.count("term").alias("c")))
+    w = F.broadcast(weights.select("term", "topic_id", "topic_ord", "idf", "s"))
+    tf = 1.0 + F.log(F.col("c").cast("double"))
+    idf2 = F.col("idf") * F.col("idf")
+    sums = (counts.join(w, "term", "left")
+            .groupBy(*keys, "topic_id", "topic_ord")
+            .agg(F.sum(tf * idf2).alias("num"), F.sum(tf * tf * idf2).alias("dsq"),
+                 F.first("s").alias("s")))
+    scored = sums.withColumn("score", F.coalesce(
+        cosine(F.col("num"), F.col("dsq"), F.col("s"), options.round_places), F.lit(0.0)))
+    order = Window.partitionBy("article_id").orderBy(F.col("score").desc(), F.col("topic_ord").asc())
+    top = scored.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    won = F.col("score") > 0
+    labels = topics.broadcast().select(F.col("topic_id").alias("_tid"), "label")
+    return (top.select(*keys,
+                       F.when(won, F.col("topic_id")).cast("int").alias("topic_id"),
+                       F.when(won, F.col("score")).alias("score"))
+            .join(labels, F.col("topic_id") == F.col("_tid"), "left")
+            .select("article_id", "title", "topic_id", "label", "score", *carry))
 
 
 def label_documents_compat(articles: DataFrame, topics: TopicSet, n_docs: int = 30,
@@ -141,4 +170,7 @@ def label_documents_compat(articles: DataFrame, topics: TopicSet, n_docs: int =
     shifted = winner_label_shifted(features, best, topics, unlabelled=options.unlabelled or "")
     labelled = (features.select("article_id", "title")
                 .join(shifted.select("article_id", "most_similar_topic"), "article_id"))
+    if checkpoint:
+        # the title-keyed update reads the labels twice (per-title winners and the rows)
+        labelled = materialize(labelled)
     return title_keyed_update(labelled, ["most_similar_topic"], hot_rows=hot_rows)

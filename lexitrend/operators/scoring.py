@@ -69,9 +69,17 @@ def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool =
             F.size("tokens").cast("bigint").alias("n_tokens"), "matched"]
     if substring_terms:
         if topics.vocabulary is not None:
-            joined = F.array_join("tokens", ",")
-            terms = F.array(*[F.lit(t) for t in topics.vocabulary])
-            cols.append(F.filter(terms, lambda t: joined.contains(t)).alias("sub_terms"))
+            # A term without ',' is a substring of the ','-joined tokens exactly when it is
+            # a substring of one token, so the distinct tokens are searched instead.
+            if any("," in t for t in topics.vocabulary):
+                joined = F.array_join("tokens", ",")
+            else:
+                joined = F.array_join(F.array_distinct("tokens"), ",")
+            # One test per term over a column computed once per row. (Inside a lambda the
+            # joined string would be inlined and rebuilt for every term.)
+            cur = cur.withColumn("_joined", joined)
+            found = [F.when(F.col("_joined").contains(F.lit(t)), F.lit(t)) for t in topics.vocabulary]
+            cols.append(F.array_compact(F.array(*found)).alias("sub_terms"))
         else:
             cur = _substring_terms_by_join(cur, topics)
             cols.append("sub_terms")
