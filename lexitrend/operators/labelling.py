@@ -1,7 +1,7 @@
 """From scores to labels: top-1 per article, label strings, and the title-keyed update.
 
 Standard labelling gives each current article the topic with the highest score above 0
-(lowest topic_id on ties) and that topic's own label. The original arithmetic is kept
+(lowest topic_id on ties) and that topic's own label. The legacy arithmetic is kept
 available: absent terms count as one occurrence, N is fixed, document frequency matches
 substrings, the written label is shifted by one position, and articles sharing a title
 all take the result of the last of them.
@@ -45,7 +45,7 @@ def winner_label(features: DataFrame, best: DataFrame, topics: TopicSet) -> Data
 
 def winner_label_shifted(features: DataFrame, best: DataFrame, topics: TopicSet,
                          unlabelled: str = "") -> DataFrame:
-    """The label the original job wrote: shifted by one ordinal, 'none' for the last."""
+    """The label the legacy labelling job wrote: shifted by one ordinal, 'none' for the last."""
     shifted = F.broadcast(shifted_labels(topics.table).select("topic_ord", "shifted_label"))
     return (features.select("article_id")
             .join(best.select("article_id", "topic_ord"), "article_id", "left")
@@ -157,7 +157,7 @@ def labels_from_features(features: DataFrame, topics: TopicSet,
 
 def label_documents_compat(articles: DataFrame, topics: TopicSet, n_docs: int = 30,
                            checkpoint: bool = True, hot_rows: int = 100_000) -> DataFrame:
-    """Labelling with the original arithmetic.
+    """Labelling with the legacy arithmetic.
 
     Output: article_id, title, most_similar_topic.
     """

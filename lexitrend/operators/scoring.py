@@ -3,7 +3,7 @@
 For an article d and a topic with distinct terms t_1..t_m:
 
     c_j   = occurrences of t_j among d's tokens
-    tf_j  = 1 + ln(c_j) if c_j > 0, else b       (b = absent_tf: 0 standard, 1 original)
+    tf_j  = 1 + ln(c_j) if c_j > 0, else b       (b = absent_tf: 0 standard, 1 legacy)
     idf_j = ln((N + 1) / (df_j + 1))
     score = sum tf_j idf_j^2 / (sqrt(sum (tf_j idf_j)^2) * sqrt(sum idf_j^2)), 0 if a root is 0
 

@@ -94,7 +94,7 @@ def topic_terms(table: DataFrame) -> DataFrame:
 
 
 def shifted_labels(table: DataFrame) -> DataFrame:
-    """The label the original job wrote for each winning ordinal k.
+    """The label the legacy labelling job wrote for each winning ordinal k.
 
     k = 0 writes its own label; 0 < k < last writes the label of ordinal k + 1; the last
     ordinal writes 'none'. Labels carry the trailing ','.

@@ -2,7 +2,7 @@
 
 A headline row matches a topic when its label, after dropping one trailing ',', equals
 the topic's terms joined by ',' (case and spaces matter; null matches nothing). In the
-original (compat) match the label must equal the joined terms plus one ','. Identical
+legacy (compat) match the label must equal the joined terms plus one ','. Identical
 topics both match a row, and every row counts, repeats included.
 
 Shape at scale: headlines are joined to the broadcast topic labels (a bounded table) and

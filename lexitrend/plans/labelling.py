@@ -63,7 +63,7 @@ def label_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_label_articles_compat(spark: SparkSession, articles_path: str, topics_path: str,
                               output_dir: str, n_docs: int = 30) -> DataFrame:
-    """Label with the original arithmetic; write title, most_similar_topic as CSV."""
+    """Label with the legacy arithmetic; write title, most_similar_topic as CSV."""
     if exists(output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
     articles = read_parquet(spark, articles_path, "articles")
@@ -77,7 +77,7 @@ def run_label_articles_compat(spark: SparkSession, articles_path: str, topics_pa
 
 
 def label_articles_compat(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
-    """Labels as the original job computed them (see ``LabelOptions``/``COMPAT``)."""
+    """Labels as the legacy labelling job computed them (see ``LabelOptions``/``COMPAT``)."""
     return run_label_articles_compat(spark, table_path(tables_dir, "articles"),
                                      table_path(tables_dir, "topics"),
                                      work_path(spark, "labels-compat"), n_docs=n_docs)

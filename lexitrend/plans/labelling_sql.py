@@ -130,7 +130,7 @@ WITH {CURRENT_CORPUS_CTE}
 SELECT a.article_id, t.topic_id, t.topic_ord, t.label FROM cur a CROSS JOIN topic t
 """
 
-# Original arithmetic: N fixed at 30, substring document frequency, absent tf = 1.
+# Legacy arithmetic: N fixed at 30, substring document frequency, absent tf = 1.
 _COMPAT_SCORES = """
 joined AS (SELECT article_id, array_to_string(tokens, ',') AS j FROM cur),
 sub AS (SELECT DISTINCT a.article_id, v.term FROM joined a JOIN vocab v ON contains(a.j, v.term)),

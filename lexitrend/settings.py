@@ -1,7 +1,7 @@
 """Scoring options and shared locations.
 
 ``LabelOptions`` fixes every choice that separates the corrected (``STANDARD``) arithmetic
-from the original one (``COMPAT``). ``work_path`` hands out fresh folders under the
+from the legacy one (``COMPAT``). ``work_path`` hands out fresh folders under the
 cluster's shared checkpoint folder for tables, models and stream checkpoints.
 """
 
@@ -22,7 +22,7 @@ class LabelOptions:
     absent_tf       term frequency of a topic term missing from a document
     substring_df    count document frequency by substring of the comma-joined tokens
     n_docs          fixed corpus size for idf; None counts the corpus
-    shift_labels    write the label of the next topic, as the original job did
+    shift_labels    write the label of the next topic, as the legacy labelling job did
     key_by_title    documents sharing a title all take the result of the highest id
     trailing_comma  labels end with ','
     unlabelled      label given when no topic scores above 0 (None or '')
