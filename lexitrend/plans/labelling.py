@@ -11,7 +11,7 @@ from lexitrend.operators import labelling as L
 from lexitrend.operators import scoring as S
 from lexitrend.operators.topics import TopicSet, topic_set
 from lexitrend.settings import COMPAT, STANDARD, exists, local_path, materialize, work_path
-from lexitrend.sources.csv_files import read_labels_csv, write_labels_csv
+from lexitrend.sources import csv_files
 from lexitrend.sources.tables import read_parquet, read_table, table_path
 
 
@@ -51,7 +51,7 @@ def run_label_articles(spark: SparkSession, articles_path: str, topics_path: str
     labels = L.label_documents(articles, topics, STANDARD)
     labels.write.mode("errorifexists").parquet(f"{output_dir}/labels")
     result = spark.read.parquet(f"{output_dir}/labels")
-    write_labels_csv(result, f"{output_dir}/labels_csv")
+    csv_files.write_labels_csv(result, f"{output_dir}/labels_csv")
     return result
 
 
@@ -71,7 +71,7 @@ def run_label_articles_compat(spark: SparkSession, articles_path: str, topics_pa
     labels = L.label_documents_compat(articles, topics, n_docs=n_docs)
     labels.write.mode("errorifexists").parquet(f"{output_dir}/labels")
     result = spark.read.parquet(f"{output_dir}/labels")
-    write_labels_csv(result.select("title", F.col("most_similar_topic").alias("label")),
+    csv_files.write_labels_csv(result.select("title", F.col("most_similar_topic").alias("label")),
                      f"{output_dir}/labels_csv")
     return result
 
@@ -83,12 +83,12 @@ def label_articles_compat(spark: SparkSession, tables_dir: str, n_docs: int = 30
                                      work_path(spark, "labels-compat"), n_docs=n_docs)
 
 
-def write_labels_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_labels_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write standard labels as header-less CSV into a new folder and read them back."""
     labels = label_articles(spark, tables_dir)
     out = work_path(spark, "labels-csv")
-    write_labels_csv(labels, out)
-    return read_labels_csv(spark, out)
+    csv_files.write_labels_csv(labels, out)
+    return csv_files.read_labels_csv(spark, out)
 
 
 # ---------------------------------------------------------------- scoring steps

@@ -241,3 +241,88 @@ LABELLING_SQL = {
     "title_keyed_update": TITLE_KEYED_UPDATE_SQL,
     "article_tokens": ARTICLE_TOKENS_SQL,
 }
+
+
+# Standard labels with the labelled version's publication time, section and token count.
+_LABELS_IN_CONTEXT = f"""
+{CURRENT_CORPUS_CTE}, {_STANDARD_SCORES},
+labels AS (
+  SELECT a.article_id, a.title, b.topic_id, t.label, b.score, a.published_at, a.section,
+         len(a.tokens) AS n_tokens
+  FROM cur a LEFT JOIN best b USING (article_id) LEFT JOIN topic t ON t.topic_id = b.topic_id
+)
+"""
+
+ATTACH_YEAR_SQL = f"""
+WITH {_LABELS_IN_CONTEXT}
+SELECT article_id, title, label, year(published_at)::INTEGER AS pub_year FROM labels
+"""
+
+MONTHLY_TOPIC_COUNTS_SQL = f"""
+WITH {_LABELS_IN_CONTEXT}
+SELECT topic_id, date_trunc('month', published_at)::DATE AS month, count(*) AS n
+FROM labels WHERE topic_id IS NOT NULL AND published_at IS NOT NULL GROUP BY ALL
+"""
+
+TOPIC_SHARE_BY_SECTION_SQL = f"""
+WITH {_LABELS_IN_CONTEXT},
+c AS (SELECT lower(trim(section)) AS section, topic_id, count(*) AS n FROM labels
+      WHERE topic_id IS NOT NULL GROUP BY ALL)
+SELECT section, topic_id, n, n / sum(n) OVER (PARTITION BY section) AS share FROM c
+"""
+
+TOPIC_COVERAGE_SQL = f"""
+WITH {_LABELS_IN_CONTEXT},
+mentions AS (SELECT t.topic_id, count(DISTINCT c.article_id) AS n FROM cnt c
+             JOIN topic_terms t USING (term) GROUP BY t.topic_id),
+won AS (SELECT topic_id, count(*) AS n, avg(score) AS mean_score FROM labels
+        WHERE topic_id IS NOT NULL GROUP BY topic_id)
+SELECT t.topic_id, coalesce(m.n, 0) AS n_mentioning, coalesce(w.n, 0) AS n_won, w.mean_score
+FROM topic t LEFT JOIN mentions m USING (topic_id) LEFT JOIN won w USING (topic_id)
+"""
+
+UNLABELLED_ARTICLES_SQL = f"""
+WITH {_LABELS_IN_CONTEXT}
+SELECT article_id, title, n_tokens FROM labels WHERE topic_id IS NULL
+"""
+
+TITLE_LABEL_CONFLICTS_SQL = f"""
+WITH {_LABELS_IN_CONTEXT}
+SELECT title, count(*) AS n_articles,
+       count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS n_labels
+FROM labels WHERE title IS NOT NULL GROUP BY title
+HAVING count(*) >= 2
+   AND count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+LABEL_AND_TREND_REPORT_SQL = f"""
+WITH {_LABELS_IN_CONTEXT},
+years AS (SELECT unnest([2016, 2017]) AS pub_year),
+tot AS (SELECT t.topic_id, count(l.article_id) AS total FROM topic t
+        LEFT JOIN labels l ON l.topic_id = t.topic_id GROUP BY t.topic_id),
+c AS (
+  SELECT t.topic_id, t.topic_ord, t.label, y.pub_year, count(l.article_id) AS n
+  FROM topic t CROSS JOIN years y
+  LEFT JOIN labels l ON l.topic_id = t.topic_id AND year(l.published_at) = y.pub_year
+  GROUP BY ALL
+)
+SELECT c.topic_id, c.label, tot.total, c.pub_year, c.n, c.n + 1 AS n_plus_one,
+       c.n + 1 + c.topic_ord + 5.0 AS y
+FROM c JOIN tot USING (topic_id)
+"""
+
+WRITE_LABELS_CSV_SQL = f"""
+WITH {_LABELS_IN_CONTEXT}
+SELECT title, label FROM labels
+"""
+
+LABELLING_SQL.update({
+    "attach_year": ATTACH_YEAR_SQL,
+    "monthly_topic_counts": MONTHLY_TOPIC_COUNTS_SQL,
+    "topic_share_by_section": TOPIC_SHARE_BY_SECTION_SQL,
+    "topic_coverage": TOPIC_COVERAGE_SQL,
+    "unlabelled_articles": UNLABELLED_ARTICLES_SQL,
+    "title_label_conflicts": TITLE_LABEL_CONFLICTS_SQL,
+    "label_and_trend_report": LABEL_AND_TREND_REPORT_SQL,
+    "write_labels_csv": WRITE_LABELS_CSV_SQL,
+})
