@@ -78,3 +78,17 @@ def test_labelling_plan_has_no_python_or_cartesian(spark):
     plan = labels._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_topic_csv_with_bracketed_header(spark, tmp_path):
+    from lexitrend.operators.topics import load_topic_table
+    from lexitrend.sources.csv_files import read_topics_csv
+    path = tmp_path / "topics.csv"
+    path.write_text('[topic],[terms],[termWeights]\r\n'
+                    '1,"[""rain"",""wind"",""storm"",""flood"",""snow""]","[0.05,0.04,0.03,0.02,0.01]"\r\n'
+                    '2,"[""court"",""law""]","[0.5,0.25]"')
+    topics, bad = read_topics_csv(spark, str(path))
+    assert bad.count() == 0
+    rows = {r.topic_id: r for r in load_topic_table(topics).collect()}
+    assert rows[1].label == "rain,wind,storm,flood,snow" and rows[2].topic_ord == 1
+    assert list(rows[2].weights) == [0.5, 0.25]
