@@ -161,10 +161,16 @@ def label_documents_compat(articles: DataFrame, topics: TopicSet, n_docs: int =
 
     Output: article_id, title, most_similar_topic.
     """
-    options = COMPAT.with_n_docs(n_docs)
     features = corpus_features(articles, topics, substring_terms=True)
     if checkpoint:
         features = materialize(features)
+    return compat_labels_from_features(features, topics, n_docs, checkpoint, hot_rows)
+
+
+def compat_labels_from_features(features: DataFrame, topics: TopicSet, n_docs: int = 30,
+                                checkpoint: bool = True, hot_rows: int = 100_000) -> DataFrame:
+    """Legacy labels from compact features that carry ``sub_terms``."""
+    options = COMPAT.with_n_docs(n_docs)
     scores = score_corpus(features, topics, options)
     best = best_topic(scores)
     shifted = winner_label_shifted(features, best, topics, unlabelled=options.unlabelled or "")
@@ -174,3 +180,21 @@ def label_documents_compat(articles: DataFrame, topics: TopicSet, n_docs: int =
         # the title-keyed update reads the labels twice (per-title winners and the rows)
         labelled = materialize(labelled)
     return title_keyed_update(labelled, ["most_similar_topic"], hot_rows=hot_rows)
+
+
+def label_mode_agreement(standard: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Per standard label (null: no winner), how many articles the legacy labelling agrees on.
+
+    The legacy label agrees when, without its trailing ',', it names the same terms; its
+    placeholders ('' and 'none') count as no label. One join on article_id and one
+    aggregate over the (bounded) set of labels.
+    """
+    legacy_label = F.col("most_similar_topic")
+    normalised = (F.when(legacy_label.isin("", "none"), F.lit(None).cast("string"))
+                  .otherwise(F.regexp_replace(legacy_label, ",$", "")))
+    pairs = (standard.select("article_id", "label")
+             .join(legacy.select("article_id", normalised.alias("legacy_label")), "article_id"))
+    agree = F.col("label").eqNullSafe(F.col("legacy_label"))
+    return (pairs.groupBy("label")
+            .agg(F.count(F.lit(1)).alias("n_articles"), F.count_if(agree).alias("n_agree"))
+            .withColumn("agreement", F.col("n_agree") / F.col("n_articles")))

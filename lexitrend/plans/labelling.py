@@ -182,3 +182,11 @@ def title_keyed_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = label_articles(spark, tables_dir)
     return L.title_keyed_update(labels.select("article_id", "title", "topic_id", "label"),
                                 ["topic_id", "label"])
+
+
+def label_mode_agreement(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
+    """Per standard label, the share of its articles that legacy labelling labels alike."""
+    features, topics = _features(spark, tables_dir, substring=True)
+    standard = L.labels_from_features(features, topics, repartition=True)
+    legacy = L.compat_labels_from_features(features, topics, n_docs)
+    return L.label_mode_agreement(standard, legacy)

@@ -66,3 +66,22 @@ def test_compat_labels_are_shifted(spark, inputs):
     rows = {r.article_id: r.most_similar_topic
             for r in label_documents_compat(arts, tops, checkpoint=False).collect()}
     assert rows == {1: "court,law,", 2: "war,army,", 3: "war,army,", 5: "war,army,"}
+
+
+def test_label_mode_agreement(spark, inputs):
+    from lexitrend.operators.labelling import label_mode_agreement
+    arts, tops = inputs
+    std = label_documents(arts, tops, checkpoint=False)
+    legacy = label_documents_compat(arts, tops, checkpoint=False)
+    rows = {r.label: (r.n_articles, r.n_agree) for r in label_mode_agreement(std, legacy).collect()}
+    # legacy labels, normalised: court,law / war,army / war,army / war,army
+    assert rows == {"war,army": (1, 0), "health,care": (1, 0), None: (1, 0), "court,law": (1, 0)}
+
+
+def test_label_mode_agreement_counts_agreeing_rows(spark):
+    from lexitrend.operators.labelling import label_mode_agreement
+    std = spark.createDataFrame([(1, "a,b"), (2, "a,b"), (3, None), (4, "c")], "article_id long, label string")
+    legacy = spark.createDataFrame([(1, "a,b,"), (2, "c,"), (3, ""), (4, "none")],
+                                   "article_id long, most_similar_topic string")
+    rows = {r.label: (r.n_articles, r.n_agree, r.agreement) for r in label_mode_agreement(std, legacy).collect()}
+    assert rows == {"a,b": (2, 1, 0.5), None: (1, 1, 1.0), "c": (1, 0, 0.0)}
