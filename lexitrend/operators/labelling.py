@@ -55,8 +55,7 @@ def winner_label_shifted(features: DataFrame, best: DataFrame, topics: TopicSet,
                      .otherwise(F.col("shifted_label")).alias("most_similar_topic")))
 
 
-def title_keyed_update(labels: DataFrame, value_cols: list[str], hot_rows: int = 100_000,
-                       salt_buckets: int = 64) -> DataFrame:
+def title_keyed_update(labels: DataFrame, value_cols: list[str], hot_rows: int = 100_000) -> DataFrame:
     """Rows sharing a non-null title all take ``value_cols`` of the highest article_id.
 
     The per-title winner is a partial aggregate (max_by), so a title carried by a third
@@ -71,7 +70,7 @@ def title_keyed_update(labels: DataFrame, value_cols: list[str], hot_rows: int =
     winners = per_title.select("title", *[F.col(f"_v.{c}").alias(f"_new_{c}") for c in value_cols])
     others = [c for c in labels.columns if c not in value_cols]
     joined = join_per_key(keyed.select(*others), winners, "title", ["article_id"], counts,
-                          hot_rows=hot_rows, salt_buckets=salt_buckets)
+                          hot_rows=hot_rows)
     updated = joined.select(*others, *[F.col(f"_new_{c}").alias(c) for c in value_cols])
     return updated.unionByName(labels.where(F.col("title").isNull()))
 

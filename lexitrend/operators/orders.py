@@ -1,10 +1,9 @@
 """Grocery order lines: de-duplication, orphans, per-product and per-order summaries.
 
 An order line is identified by (order_id, add_to_cart_order), and rows equal in that key
-are exact copies. Lines are hash-partitioned by order_id once; every per-order and
-per-(product, order) step is then clustered on order_id and runs without another shuffle
-of the lines. Per-product totals are partial aggregates, so the product on a tenth (or a
-third) of all lines is combined on the map side. The product table is a dimension: it is
+are exact copies. De-duplication, per-order, per-(product, order) and per-product steps
+are all partial aggregates, so a product on a tenth (or a third) of all lines, or one
+very large order, is combined on the map side before any shuffle. The product table is a dimension: it is
 broadcast only after its size is checked, and joined by shuffle otherwise.
 """
 
@@ -26,8 +25,12 @@ def products_side(products: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (order_id, add_to_cart_order), lines co-located by order_id."""
-    return lines.repartition("order_id").dropDuplicates(LINE_KEY).select(*LINE_COLUMNS)
+    """One row per (order_id, add_to_cart_order).
+
+    A partial aggregate on the line key: copies are dropped on the map side, and hashing
+    on both key columns spreads even an order that holds a third of all lines.
+    """
+    return lines.dropDuplicates(LINE_KEY).select(*LINE_COLUMNS)
 
 
 def orphan_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_tokens(tokens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Distinct tokens per section (as given, null its own group); 0 for no tokens."""
-    exploded = tokens.select("section", F.explode_outer("tokens").alias("token"))
+    exploded = tokens.select("section", F.explode_outer(F.array_distinct("tokens")).alias("token"))
     return (exploded.groupBy("section")
             .agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("approx_tokens")))
 

@@ -48,7 +48,7 @@ def test_salted_join_matches_plain_join(spark):
     counts = rows.where("title is not null").groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     per_key = rows.where("title is not null").groupBy("title").agg(F.max("article_id").alias("last_id"))
     salted = join_per_key(rows.where("title is not null"), per_key, "title", ["article_id"], counts,
-                          hot_rows=50, salt_buckets=8)
+                          hot_rows=50)
     plain = rows.where("title is not null").join(per_key, "title", "left")
     assert sorted(map(tuple, salted.select("article_id", "title", "last_id").collect())) == \
         sorted(map(tuple, plain.select("article_id", "title", "last_id").collect()))
@@ -59,8 +59,8 @@ def test_title_keyed_update_with_hot_title(spark):
         [(i, "Daily Briefing" if i < 200 else f"t{i}", i % 5, f"l{i % 5}") for i in range(260)]
         + [(900, None, 1, "x"), (901, None, 2, "y")],
         "article_id long, title string, topic_id int, label string")
-    out = {r.article_id: r for r in title_keyed_update(labels, ["topic_id", "label"], hot_rows=20,
-                                                       salt_buckets=4).collect()}
+    out = {r.article_id: r for r in title_keyed_update(labels, ["topic_id", "label"],
+                                                       hot_rows=20).collect()}
     assert len(out) == 262
     assert {(out[i].topic_id, out[i].label) for i in range(200)} == {(199 % 5, f"l{199 % 5}")}
     assert out[900].label == "x" and out[901].label == "y"
