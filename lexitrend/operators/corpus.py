@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, clean_tokens, strip_sequences, words
+from lexitrend.functions.time import utc_date
 
 VERSION_KEY = ["article_id", "ingested_at"]
 ARTICLE_COLUMNS = ["article_id", "title", "content", "section", "published_at", "ingested_at"]
@@ -135,7 +136,7 @@ def section_daily_counts(articles: DataFrame, max_delay_hours: float = 48.0) ->
             .dropDuplicates(VERSION_KEY))
     late = (F.unix_micros("ingested_at") - F.unix_micros("published_at")
             > F.lit(int(round(max_delay_hours * 3_600_000_000))))
-    return (rows.groupBy("section", F.to_date("published_at").alias("day"))
+    return (rows.groupBy("section", utc_date("published_at").alias("day"))
             .agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late")))
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitrend.functions.time import utc_year
+
 # Relative standard deviation of the distinct-count sketches. With rsd 0.01 an error of
 # 5% is five standard deviations away.
 DISTINCT_RSD = 0.01
@@ -40,5 +42,5 @@ def approx_length_quantiles(lengths: DataFrame, quantiles: Sequence[float] = (0.
 def approx_distinct_titles(articles: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Distinct titles per UTC publication year (rows with a title and a date)."""
     rows = articles.where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
-    return (rows.groupBy(F.year("published_at").cast("int").alias("pub_year"))
+    return (rows.groupBy(utc_year("published_at").alias("pub_year"))
             .agg(F.approx_count_distinct("title", rsd).cast("bigint").alias("approx_titles")))
