@@ -83,18 +83,21 @@ def corpus_weights(features: DataFrame, topics: TopicSet, options: LabelOptions)
 
 
 def score_corpus(features: DataFrame, topics: TopicSet, options: LabelOptions,
-                 weights: DataFrame | None = None) -> DataFrame:
+                 weights: DataFrame | None = None, repartition: bool = False) -> DataFrame:
     """Scores per (article, topic) under ``options``: sparse for standard, all pairs otherwise.
 
     ``weights`` fixes the corpus statistics (for example from a snapshot); by default they
-    are computed from ``features``.
+    are computed from ``features``. ``repartition`` hashes the per-article rows by
+    article_id once (for checkpointed features, which forget their partitioning), so the
+    counts, sums and any per-article window after them need no further shuffle.
     """
     if weights is None:
         weights = corpus_weights(features, topics, options)
-    counts = term_counts(features)
+    by_article = features.repartition("article_id") if repartition else features
+    counts = term_counts(by_article)
     if options.absent_tf == 0.0:
         return cosine_scores(counts, weights, options.round_places)
-    return cosine_scores_all_pairs(features, counts, weights, topics,
+    return cosine_scores_all_pairs(by_article, counts, weights, topics,
                                    absent_tf=options.absent_tf, places=options.round_places)
 
 
@@ -170,7 +173,7 @@ def compat_labels_from_features(features: DataFrame, topics: TopicSet, n_docs: i
                                 checkpoint: bool = True, hot_rows: int = 100_000) -> DataFrame:
     """Legacy labels from compact features that carry ``sub_terms``."""
     options = COMPAT.with_n_docs(n_docs)
-    scores = score_corpus(features, topics, options)
+    scores = score_corpus(features, topics, options, repartition=checkpoint)
     best = best_topic(scores)
     shifted = winner_label_shifted(features, best, topics, unlabelled=options.unlabelled or "")
     labelled = (features.select("article_id", "title")

@@ -150,30 +150,31 @@ def normalized_topic_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, topics = _features(spark, tables_dir)
-    return L.score_corpus(features, topics, STANDARD).select("article_id", "topic_id", "score")
+    return (L.score_corpus(features, topics, STANDARD, repartition=True)
+            .select("article_id", "topic_id", "score"))
 
 
 def cosine_scores_compat(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
     features, topics = _features(spark, tables_dir, substring=True)
-    return (L.score_corpus(features, topics, COMPAT.with_n_docs(n_docs))
+    return (L.score_corpus(features, topics, COMPAT.with_n_docs(n_docs), repartition=True)
             .select("article_id", "topic_id", "score"))
 
 
 def best_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, topics = _features(spark, tables_dir)
-    return L.best_topic(L.score_corpus(features, topics, STANDARD)).select(
+    return L.best_topic(L.score_corpus(features, topics, STANDARD, repartition=True)).select(
         "article_id", F.col("topic_id").cast("int").alias("topic_id"), "score")
 
 
 def winner_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, topics = _features(spark, tables_dir)
-    best = L.best_topic(L.score_corpus(features, topics, STANDARD))
+    best = L.best_topic(L.score_corpus(features, topics, STANDARD, repartition=True))
     return L.winner_label(features, best, topics)
 
 
 def winner_label_shifted(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
     features, topics = _features(spark, tables_dir, substring=True)
-    best = L.best_topic(L.score_corpus(features, topics, COMPAT.with_n_docs(n_docs)))
+    best = L.best_topic(L.score_corpus(features, topics, COMPAT.with_n_docs(n_docs), repartition=True))
     return L.winner_label_shifted(features, best, topics, unlabelled="")
 
 
