@@ -52,7 +52,8 @@ def product_order_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def reorder_rate_by_product(lines: DataFrame) -> DataFrame:
-    known = distinct_lines(lines).where(F.col("reordered").isNotNull())
+    # copies of a line agree in every column, so the filter can run before de-duplication
+    known = distinct_lines(lines.where(F.col("reordered").isNotNull()))
     return (known.groupBy("product_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_known"),
                  F.count_if(F.col("reordered") == 1).cast("bigint").alias("n_reordered"))
