@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from lexitrend.operators import labelling as L
 from lexitrend.operators import scoring as S
 from lexitrend.operators.topics import TopicSet, topic_set
-from lexitrend.settings import COMPAT, STANDARD, exists, local_path, materialize, work_path
+from lexitrend.settings import COMPAT, STANDARD, exists, materialize, work_path
 from lexitrend.sources import csv_files
 from lexitrend.sources.tables import read_parquet, read_table, table_path
 

@@ -1,6 +1,5 @@
 """Edge cases of scoring, labelling and tokenising."""
 
-import pytest
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
 
@@ -8,7 +7,7 @@ from lexitrend.functions.text import STOP_WORDS_EN, clean_tokens, strip_sequence
 from lexitrend.operators.labelling import label_documents, label_documents_compat, score_corpus
 from lexitrend.operators.scoring import corpus_features, document_frequency, term_counts
 from lexitrend.operators.topics import topic_set
-from lexitrend.settings import COMPAT, STANDARD
+from lexitrend.settings import STANDARD
 from tests.builders import articles, topics
 
 
@@ -132,7 +131,6 @@ def test_latest_version_with_null_content_removes_article(spark):
 
 
 def test_scores_in_unit_interval_and_partition_independent(spark):
-    import os
     from tests.conftest import sf_dir
     from lexitrend.sources.tables import read_table
     arts = read_table(spark, sf_dir("sf0.01"), "articles")
