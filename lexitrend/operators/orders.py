@@ -40,8 +40,15 @@ def orphan_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_order_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct lines and orders per product, with its name (null when not in the catalogue)."""
-    per_order = (distinct_lines(lines).groupBy("product_id", "order_id")
+    """Distinct lines and orders per product, with its name (null when not in the catalogue).
+
+    Lines are hashed once on (product_id, order_id): copies of a line share both, so the
+    de-duplication and the per-(product, order) count run in place, and a hot product is
+    still spread over its many orders. Only per-(product, order) partial counts move after.
+    """
+    by_pair = lines.repartition("product_id", "order_id")
+    per_order = (by_pair.dropDuplicates(LINE_KEY + ["product_id"])
+                 .groupBy("product_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("_lines")))
     per_product = per_order.groupBy("product_id").agg(
         F.sum("_lines").cast("bigint").alias("n_lines"),
@@ -81,10 +88,13 @@ def department_line_share(lines: DataFrame, products: DataFrame) -> DataFrame:
 def order_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: product names of its lines sorted by code point, and its line count.
 
-    Orders are bounded (tens of lines), so collecting one order's names is bounded too.
+    Each basket is one output row, so an order's lines meet in one task in any plan; the
+    lines are therefore hashed by order_id once, and de-duplication and collection run in
+    place.
     """
     names = products_side(products.select("product_id", "product_name"))
-    return (distinct_lines(lines).join(names, "product_id", "left")
+    by_order = lines.repartition("order_id").dropDuplicates(LINE_KEY)
+    return (by_order.join(names, "product_id", "left")
             .groupBy("order_id")
             .agg(F.sort_array(F.collect_list("product_name")).alias("basket"),
                  F.count(F.lit(1)).cast("bigint").alias("n_lines")))
