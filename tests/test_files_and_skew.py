@@ -92,3 +92,16 @@ def test_topic_csv_with_bracketed_header(spark, tmp_path):
     rows = {r.topic_id: r for r in load_topic_table(topics).collect()}
     assert rows[1].label == "rain,wind,storm,flood,snow" and rows[2].topic_ord == 1
     assert list(rows[2].weights) == [0.5, 0.25]
+
+
+def test_bad_csv_records_are_quarantined(spark, tmp_path):
+    from lexitrend.sources.csv_files import read_labelled_csv
+    path = tmp_path / "headlines.csv"
+    # made-up headlines; the second record has a year that is not an integer
+    path.write_text('headline,label,pub_year\n"Rain, again","rain,storm,",2016\n"Odd year","x,",20x6\n'
+                    '"",,\n')
+    good, bad = read_labelled_csv(spark, str(path), quarantine_dir=str(tmp_path / "q"))
+    assert sorted(map(tuple, good.collect()), key=str) == sorted([("Rain, again", "rain,storm,", 2016),
+                                                                 ("", None, None)], key=str)
+    assert [r.raw_record for r in bad.collect()] == ['"Odd year","x,",20x6']
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 1
