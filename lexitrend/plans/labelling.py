@@ -43,7 +43,7 @@ def run_label_articles(spark: SparkSession, articles_path: str, topics_path: str
     ``output_dir/labels_csv`` (header-less CSV of title, label). Fails before writing
     anything if ``output_dir`` exists. Returns the Parquet result read back.
     """
-    if exists(output_dir):
+    if exists(spark, output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
     articles = read_parquet(spark, articles_path, "articles")
     topics = topic_set(read_parquet(spark, topics_path, "topics"))
@@ -63,7 +63,7 @@ def label_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_label_articles_compat(spark: SparkSession, articles_path: str, topics_path: str,
                               output_dir: str, n_docs: int = 30) -> DataFrame:
     """Label with the legacy arithmetic; write title, most_similar_topic as CSV."""
-    if exists(output_dir):
+    if exists(spark, output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
     articles = read_parquet(spark, articles_path, "articles")
     topics = topic_set(read_parquet(spark, topics_path, "topics"))

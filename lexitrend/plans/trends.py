@@ -11,7 +11,7 @@ from lexitrend.operators import article_trends as A
 from lexitrend.operators import trends as T
 from lexitrend.operators.scoring import corpus_features
 from lexitrend.operators.topics import TopicSet, topic_set
-from lexitrend.settings import materialize, work_path
+from lexitrend.settings import exists, materialize, work_path
 from lexitrend.sources.tables import read_parquet, read_table, table_path
 
 
@@ -115,7 +115,12 @@ def attach_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_label_and_trend_report(spark: SparkSession, articles_path: str, topics_path: str,
                                output_dir: str, years: Sequence[int] = T.DEFAULT_YEARS) -> DataFrame:
-    """Label current articles, write them with their year, then write the trend report."""
+    """Label current articles, write them with their year, then write the trend report.
+
+    Fails before writing anything if ``output_dir`` exists.
+    """
+    if exists(spark, output_dir):
+        raise FileExistsError(f"output folder exists: {output_dir}")
     topics = topic_set(read_parquet(spark, topics_path, "topics"))
     features = materialize(corpus_features(read_parquet(spark, articles_path, "articles"), topics))
     labels = A.labels_in_context(features, topics)

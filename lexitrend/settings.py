@@ -102,5 +102,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on the local disk or on the cluster's file system."""
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(local_path(path))
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

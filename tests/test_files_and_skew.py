@@ -105,3 +105,15 @@ def test_bad_csv_records_are_quarantined(spark, tmp_path):
                                                                  ("", None, None)], key=str)
     assert [r.raw_record for r in bad.collect()] == ['"Odd year","x,",20x6']
     assert spark.read.parquet(str(tmp_path / "q")).count() == 1
+
+
+def test_label_job_refuses_existing_output(spark, tmp_path):
+    from lexitrend.plans.labelling import run_label_articles
+    from tests.conftest import sf_dir
+    out = tmp_path / "out"
+    out.mkdir()
+    (out / "keep.txt").write_text("x")
+    folder = sf_dir("sf0.001")
+    with pytest.raises(FileExistsError):
+        run_label_articles(spark, f"{folder}/articles.parquet", f"{folder}/topics.parquet", str(out))
+    assert sorted(p.name for p in out.iterdir()) == ["keep.txt"]
