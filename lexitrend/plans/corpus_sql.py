@@ -43,7 +43,7 @@ WHERE published_at IS NOT NULL AND ingested_at - published_at > INTERVAL 48 HOUR
 SECTION_DAILY_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT article_id, ingested_at, section, published_at FROM articles
            WHERE published_at IS NOT NULL)
-SELECT section, CAST(published_at AS DATE) AS day,
+SELECT section, CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) FILTER (WHERE ingested_at - published_at <= INTERVAL 48 HOUR) AS n_on_time,
        count(*) FILTER (WHERE ingested_at - published_at > INTERVAL 48 HOUR) AS n_late
 FROM d GROUP BY ALL

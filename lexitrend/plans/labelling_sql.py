@@ -255,12 +255,12 @@ labels AS (
 
 ATTACH_YEAR_SQL = f"""
 WITH {_LABELS_IN_CONTEXT}
-SELECT article_id, title, label, year(published_at)::INTEGER AS pub_year FROM labels
+SELECT article_id, title, label, year(published_at AT TIME ZONE 'UTC')::INTEGER AS pub_year FROM labels
 """
 
 MONTHLY_TOPIC_COUNTS_SQL = f"""
 WITH {_LABELS_IN_CONTEXT}
-SELECT topic_id, date_trunc('month', published_at)::DATE AS month, count(*) AS n
+SELECT topic_id, date_trunc('month', published_at AT TIME ZONE 'UTC')::DATE AS month, count(*) AS n
 FROM labels WHERE topic_id IS NOT NULL AND published_at IS NOT NULL GROUP BY ALL
 """
 
@@ -303,7 +303,7 @@ tot AS (SELECT t.topic_id, count(l.article_id) AS total FROM topic t
 c AS (
   SELECT t.topic_id, t.topic_ord, t.label, y.pub_year, count(l.article_id) AS n
   FROM topic t CROSS JOIN years y
-  LEFT JOIN labels l ON l.topic_id = t.topic_id AND year(l.published_at) = y.pub_year
+  LEFT JOIN labels l ON l.topic_id = t.topic_id AND year(l.published_at AT TIME ZONE 'UTC') = y.pub_year
   GROUP BY ALL
 )
 SELECT c.topic_id, c.label, tot.total, c.pub_year, c.n, c.n + 1 AS n_plus_one,
