@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitrend.functions.arrays import explode_present
 from lexitrend.functions.text import clean_tokens, strip_sequences
 from lexitrend.operators.corpus import current_articles
 from lexitrend.operators.topics import TopicSet
@@ -103,12 +104,12 @@ def corpus_size(features: DataFrame) -> Column:
 
 def exact_term_matches(features: DataFrame) -> DataFrame:
     """One row per token occurrence that equals a topic term."""
-    return features.select("article_id", F.explode("matched").alias("term"))
+    return explode_present(features, "matched", "term", "article_id")
 
 
 def substring_term_matches(features: DataFrame) -> DataFrame:
     """One row per article and distinct term found in its ','-joined tokens."""
-    return features.select("article_id", F.explode("sub_terms").alias("term"))
+    return explode_present(features, "sub_terms", "term", "article_id")
 
 
 def term_counts(features: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def document_frequency(features: DataFrame, topics: TopicSet, substring: bool =
     term found in a third of the corpus costs no more than a rare one.
     """
     if substring:
-        present = features.select(F.explode("sub_terms").alias("term"))
+        present = explode_present(features, "sub_terms", "term")
     else:
         present = features.select(F.explode(F.array_distinct("matched")).alias("term"))
     counted = present.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

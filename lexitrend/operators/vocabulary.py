@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitrend.functions.arrays import explode_present
+
 
 def corpus_document_frequencies(tokens: DataFrame) -> DataFrame:
     """df and cf per distinct token.
@@ -13,7 +15,7 @@ def corpus_document_frequencies(tokens: DataFrame) -> DataFrame:
     by it); the per-token totals are partial aggregates, so frequent tokens are combined
     on the map side.
     """
-    per_doc = (tokens.select("article_id", F.explode("tokens").alias("token"))
+    per_doc = (explode_present(tokens, "tokens", "token", "article_id")
                .groupBy("article_id", "token").agg(F.count(F.lit(1)).alias("_c")))
     return (per_doc.groupBy("token")
             .agg(F.count(F.lit(1)).cast("bigint").alias("df"),

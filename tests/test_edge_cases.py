@@ -141,3 +141,24 @@ def test_scores_in_unit_interval_and_partition_independent(spark):
     rb = sorted(tuple(r) for r in b.collect())
     assert ra == rb
     assert all(0.0 <= r[3] <= 1.0 for r in ra)
+
+
+def test_explode_present_drops_only_empty_and_null_arrays(spark):
+    from lexitrend.functions.arrays import explode_present
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None), (4, ["a", "a"])],
+                               "id int, xs array<string>")
+    out = sorted(tuple(r) for r in explode_present(df, "xs", "x", "id").collect())
+    assert out == [(1, "a"), (1, "b"), (4, "a"), (4, "a")]
+
+
+def test_term_matches_tokenise_each_article_once(spark):
+    from lexitrend.operators.scoring import exact_term_matches, substring_term_matches
+    # made-up articles for the test
+    arts = articles(spark, [(1, "t", "War and rain"), (2, "t", "trains"), (3, "t", "")])
+    tops = topic_set(topics(spark, [["war", "rain"], ["train", "army"]]))
+    for feats, fn in [(corpus_features(arts, tops), exact_term_matches),
+                      (corpus_features(arts, tops, substring_terms=True), substring_term_matches)]:
+        plan = fn(feats)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1
+    subs = substring_term_matches(corpus_features(arts, tops, substring_terms=True))
+    assert sorted(tuple(r) for r in subs.collect()) == [(1, "rain"), (1, "war"), (2, "rain"), (2, "train")]
