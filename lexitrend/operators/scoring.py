@@ -31,7 +31,9 @@ from lexitrend.operators.topics import TopicSet
 def _matched_by_join(tokens_df: DataFrame, topics: TopicSet) -> DataFrame:
     """Tokens that are topic terms, found with a join when the vocabulary is large."""
     terms = topics.table.select(F.explode("distinct_terms").alias("_tok")).distinct()
-    exploded = tokens_df.select("article_id", F.posexplode("tokens").alias("_pos", "_tok"))
+    # posexplode_outer and a null test: see explode_present for why not posexplode.
+    exploded = (tokens_df.select("article_id", F.posexplode_outer("tokens").alias("_pos", "_tok"))
+                .where(F.col("_tok").isNotNull()))
     hits = exploded.join(terms, "_tok")
     matched = (hits.groupBy("article_id")
                .agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_m"))
