@@ -7,7 +7,6 @@ cluster's shared checkpoint folder for tables, models and stream checkpoints.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
@@ -61,19 +60,19 @@ MAX_TOPIC_TERMS = 50_000
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a fresh local folder is made and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    A local session without one gets a fresh local folder, registered as the checkpoint
+    folder. On a cluster the setting is required: executors cannot see each other's disks.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share")
         root = tempfile.mkdtemp(prefix="lexitrend-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -102,11 +101,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared root and read it back.
+
+    Like ``materialize`` this cuts the lineage and survives the loss of executors, but each
+    later branch reads only the columns it uses, and the planner knows the table's size.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on the local disk or on the cluster's file system."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    """Whether ``path`` exists on the file system that Spark itself would write it to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
