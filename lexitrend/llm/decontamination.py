@@ -7,8 +7,6 @@ alignment, which is then compared word by word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +25,17 @@ def words_of(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: str) -> Column:
-    """One hash for each mask and word position, as an array of arrays by mask."""
-    def under(mask: int) -> Callable[[Column], Column]:
-        return lambda i: F.xxhash64(F.lit(mask), *[F.get(F.col(words), i + F.lit(at)) for at in MASKS[mask]])
-
-    places = F.sequence(F.lit(0), F.size(words) - 1)
-    return F.array(*[F.when(F.size(words) > 0, F.transform(places, under(m))) for m in range(len(MASKS))])
-
-
 def seed_rows(words: DataFrame, *keys: str) -> DataFrame:
-    """(keys, at, seed) for every mask and every position of the ``words`` column."""
-    return (words.select(*keys, F.explode(seeds("words")).alias("own"))
-            .select(*keys, F.posexplode("own").alias("at", "seed")))
+    """(keys, at, seed) for every mask and every position of the ``words`` column.
+
+    Each position is laid out with the words after it, so that the hashes are computed row by
+    row in generated code. Near the end of a text a mask sees fewer words.
+    """
+    reach = 1 + max(max(mask) for mask in MASKS)
+    ahead = [F.slice("words", 1 + at, F.size("words")).alias(f"word_{at}") for at in range(reach)]
+    places = words.select(*keys, F.posexplode(F.arrays_zip(*ahead)).alias("at", "next"))
+    own = [F.xxhash64(F.lit(m), *[F.col(f"next.word_{at}") for at in mask]) for m, mask in enumerate(MASKS)]
+    return places.select(*keys, "at", F.explode(F.array(*own)).alias("seed"))
 
 
 def passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
