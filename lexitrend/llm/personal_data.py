@@ -117,9 +117,9 @@ def span_classifier(spans: DataFrame) -> Column:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with two more columns, ``certain`` and ``likely``: arrays of spans.
+    """Rows of ``docs`` as the struct ``doc``, with arrays of spans, ``certain`` and ``likely``.
 
-    Null and empty texts have no spans; repeated rows are reported each; other columns stay.
+    Null and empty texts have no spans; repeated rows are reported each; any columns may follow.
     Candidates that overlap a certain span are left out before the vote.
     """
     text = F.coalesce("text", F.lit(""))
@@ -131,19 +131,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = voted(rows.where(F.size("loose") > 0).select("row", F.explode("loose").alias("span")))
     likely = spans.where(span_classifier(spans)).groupBy("row").agg(F.collect_list("span").alias("likely"))
     return (rows.join(likely, "row", "left")
-            .select("doc.*", "certain", F.coalesce("likely", F.filter("loose", lambda s: F.lit(False))).alias("likely")))
+            .select("doc", "certain", F.coalesce("likely", F.filter("loose", lambda s: F.lit(False))).alias("likely")))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every piece of personal data in ``text`` replaced by its kind in brackets."""
     found = find_personal_data(docs)
-    return found.withColumn("text", masked(F.col("text"), F.concat("certain", "likely"))).drop("certain", "likely")
+    text = masked(F.col("doc.text"), F.concat("certain", "likely")).alias("text")
+    return found.select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
     return found.select(
-        "doc_id", *[count_kind(F.col("certain"), kind).alias(f"n_{kind}") for kind, _ in CERTAIN],
+        "doc.doc_id", *[count_kind(F.col("certain"), kind).alias(f"n_{kind}") for kind, _ in CERTAIN],
         F.sha2(span_list(F.col("certain")), 256).alias("base_sha256"),
         span_list(F.concat("certain", "likely")).alias("spans"))
