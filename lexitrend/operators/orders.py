@@ -3,8 +3,8 @@
 An order line is identified by (order_id, add_to_cart_order), and rows equal in that key
 are exact copies. De-duplication, per-order, per-(product, order) and per-product steps
 are all partial aggregates, so a product on a tenth (or a third) of all lines, or one
-very large order, is combined on the map side before any shuffle. The product table is a dimension: it is
-broadcast only after its size is checked, and joined by shuffle otherwise.
+very large order, is combined on the map side before any shuffle. Spark chooses by size in bytes
+whether the product table is broadcast.
 """
 
 from __future__ import annotations
@@ -15,13 +15,6 @@ from pyspark.ml.fpm import FPGrowth
 
 LINE_KEY = ["order_id", "add_to_cart_order"]
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
-MAX_BROADCAST_PRODUCTS = 5_000_000
-
-
-def products_side(products: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """The product table, hinted for broadcast only when it has at most ``max_rows`` rows."""
-    n = products.select("product_id").limit(max_rows + 1).count()
-    return F.broadcast(products) if n <= max_rows else products
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +28,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def orphan_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, repeats included, whose product_id is missing from the product table."""
-    ids = products_side(products.select("product_id"))
+    ids = products.select("product_id")
     return lines.join(ids, "product_id", "left_anti").select(*LINE_COLUMNS)
 
 
@@ -53,7 +46,7 @@ def product_order_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
     per_product = per_order.groupBy("product_id").agg(
         F.sum("_lines").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).cast("bigint").alias("n_orders"))
-    names = products_side(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return (per_product.join(names, "product_id", "left")
             .select("product_id", "product_name", "n_lines", "n_orders"))
 
@@ -78,9 +71,11 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 def department_line_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Share of distinct lines per department; lines of unknown products left out."""
-    depts = products_side(products.select("product_id", "department"))
-    counts = (distinct_lines(lines).join(depts, "product_id")
-              .groupBy("department").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines")))
+    depts = products.select("product_id", "department")
+    # Lines are counted per product first, so a product on very many lines is one row in the join.
+    per_product = distinct_lines(lines).groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (per_product.join(depts, "product_id")
+              .groupBy("department").agg(F.sum("_n").cast("bigint").alias("n_lines")))
     total = F.sum("n_lines").over(Window.partitionBy())
     return counts.select("department", "n_lines", (F.col("n_lines") / total).alias("share"))
 
@@ -92,7 +87,7 @@ def order_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     lines are therefore hashed by order_id once, and de-duplication and collection run in
     place.
     """
-    names = products_side(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     by_order = lines.repartition("order_id").dropDuplicates(LINE_KEY)
     return (by_order.join(names, "product_id", "left")
             .groupBy("order_id")

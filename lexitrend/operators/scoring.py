@@ -19,12 +19,14 @@ per topic term at most), broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.functions.arrays import explode_present
 from lexitrend.functions.text import clean_tokens, strip_sequences
-from lexitrend.operators.corpus import current_articles
+from lexitrend.operators.corpus import current_articles, latest_versions
 from lexitrend.operators.topics import TopicSet
 
 
@@ -50,15 +52,21 @@ def corpus_features(articles: DataFrame, topics: TopicSet, substring_terms: bool
     sub_terms (distinct topic terms found as substrings of the ','-joined tokens).
 
     The topic vocabulary is a checked, bounded set shipped to tasks as literals, so
-    matching is a hash probe per token inside generated code.
+    matching is a hash probe per token inside generated code. It runs on every delivered
+    version, so that only compact rows, not texts, are shuffled to pick the latest version.
     """
-    return article_features(current_articles(articles), topics, substring_terms)
+    if topics.vocabulary is None:
+        return article_features(current_articles(articles), topics, substring_terms)
+    compact = article_features(articles.withColumn("_current", F.col("content").isNotNull()), topics,
+                               substring_terms, keep=("ingested_at", "_current"))
+    return latest_versions(compact).where("_current").drop("ingested_at", "_current")
 
 
-def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool = False) -> DataFrame:
-    """``corpus_features`` for rows that are already one current version per article."""
+def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool = False,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """``corpus_features`` for each row as it is; ``keep`` names columns to carry along."""
     cur = rows.select(
-        "article_id",
+        "article_id", *keep,
         strip_sequences("title").alias("title"),
         "section", "published_at",
         clean_tokens("content").alias("tokens"),
@@ -68,7 +76,7 @@ def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool =
         cur = cur.withColumn("matched", F.filter("tokens", lambda t: t.isin(vocab)))
     else:
         cur = _matched_by_join(cur, topics)
-    cols = ["article_id", "title", "section", "published_at",
+    cols = ["article_id", *keep, "title", "section", "published_at",
             F.size("tokens").cast("bigint").alias("n_tokens"), "matched"]
     if substring_terms:
         if topics.vocabulary is not None:

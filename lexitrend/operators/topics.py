@@ -1,8 +1,8 @@
 """The topic table: parsing, validation, ordinals, labels and term overlap.
 
 A topic table is a small dimension (tens to thousands of rows). It is parsed once;
-its row count and vocabulary are checked against fixed caps before it is broadcast or
-shipped to tasks as a literal set, so nothing unbounded is ever sent whole.
+its size decides whether it is broadcast and its terms shipped to tasks as a literal set, or
+whether both are joined by shuffling, so nothing unbounded is ever sent whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.functions.topic_terms import label_of, parse_number_list
-from lexitrend.settings import MAX_TOPIC_TERMS, MAX_TOPICS
+from lexitrend.settings import BROADCAST_TOPICS, LITERAL_TOPIC_TERMS
 
 _NUMERIC_ARRAY = r"^ARRAY<(DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|VOID)>$"
 _STRING_ARRAY = r"^ARRAY<(STRING|VOID)>$"
@@ -146,23 +146,21 @@ class TopicSet:
     n_topics: int
 
     def broadcast(self) -> DataFrame:
-        return F.broadcast(self.table)
+        """The topic table, hinted for broadcast when it is small enough."""
+        return F.broadcast(self.table) if self.n_topics <= BROADCAST_TOPICS else self.table
 
     def terms(self) -> DataFrame:
-        return F.broadcast(topic_terms(self.table))
+        """One row per topic and term, hinted for broadcast when there are few enough."""
+        return F.broadcast(topic_terms(self.table)) if self.vocabulary is not None else topic_terms(self.table)
 
 
-def topic_set(topics: DataFrame, max_topics: int = MAX_TOPICS,
-              max_terms: int = MAX_TOPIC_TERMS) -> TopicSet:
-    """Parse the topic table and check its size before it is shipped to tasks.
+def topic_set(topics: DataFrame, max_terms: int = LITERAL_TOPIC_TERMS) -> TopicSet:
+    """Parse the topic table and measure it, so that jobs can choose how to join it.
 
-    One small job counts the good rows and lists the vocabulary, reading at most
-    ``max_topics + 1`` rows; a larger table is refused rather than silently broadcast.
+    At most ``max_terms`` distinct terms are read to the driver.
     """
     table = load_topic_table(topics)
-    rows = (table.select("topic_id", "distinct_terms").limit(max_topics + 1).collect())
-    if len(rows) > max_topics:
-        raise ValueError(f"topic table has more than {max_topics} rows")
-    vocab = sorted({t for r in rows for t in r["distinct_terms"]})
-    vocabulary = tuple(vocab) if len(vocab) <= max_terms else None
-    return TopicSet(table=table, vocabulary=vocabulary, n_topics=len(rows))
+    distinct = table.select(F.explode("distinct_terms").alias("term")).distinct()
+    terms = [r.term for r in distinct.limit(max_terms + 1).collect()]
+    return TopicSet(table=table, vocabulary=tuple(sorted(terms)) if len(terms) <= max_terms else None,
+                    n_topics=table.count())

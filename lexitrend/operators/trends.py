@@ -151,7 +151,7 @@ def headline_label_conflicts(headlines: DataFrame) -> DataFrame:
 
 def year_over_year_topic_change(headlines: DataFrame, topics: TopicSet,
                                 from_year: int = 2016, to_year: int = 2017) -> DataFrame:
-    counts = topic_year_counts(headlines, topics, (from_year, to_year))
+    counts = topic_year_counts(headlines, topics, sorted({from_year, to_year}))
     wide = counts.groupBy("topic_id").agg(
         F.sum(F.when(F.col("pub_year") == from_year, F.col("n")).otherwise(0)).alias("n_from"),
         F.sum(F.when(F.col("pub_year") == to_year, F.col("n")).otherwise(0)).alias("n_to"))

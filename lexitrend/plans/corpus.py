@@ -39,9 +39,9 @@ def validate_articles(spark: SparkSession, tables_dir: str, output_dir: str | No
     ``output_dir/valid=true`` holds the rows passed on and ``valid=false`` the quarantine.
     """
     out = output_dir or work_path(spark, "validated-articles")
-    C.validate_articles(_articles(spark, tables_dir)) \
-        .write.mode("errorifexists").partitionBy("valid").parquet(out)
-    checked = spark.read.parquet(out)
+    checks = C.validate_articles(_articles(spark, tables_dir))
+    checks.write.mode("errorifexists").partitionBy("valid").parquet(out)
+    checked = spark.read.schema(checks.schema).parquet(out)
     return checked.select("article_id", "ingested_at", "reasons", F.col("valid").cast("boolean"))
 
 

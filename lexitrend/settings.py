@@ -52,9 +52,10 @@ COMPAT = LabelOptions(
     unlabelled="",
 )
 
-# Upper bounds for tables that are shipped whole to every task (broadcast or literal).
-MAX_TOPICS = 10_000
-MAX_TOPIC_TERMS = 50_000
+# Up to these sizes the topic table and its terms are sent whole to every task; larger ones are
+# joined by shuffling, with the same results.
+BROADCAST_TOPICS = 10_000
+LITERAL_TOPIC_TERMS = 50_000
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitrend.settings import exists
+
 
 def batch_writer(table_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A foreachBatch function writing each micro-batch to ``table_dir/batch_id=<id>``.
@@ -21,10 +23,9 @@ def batch_writer(table_dir: str, prepare: Callable[[DataFrame], DataFrame] | Non
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All batch folders as one table with a ``batch_id`` column (empty if none yet)."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception:
+    if not exists(spark, table_dir):
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.schema(f"{schema}, batch_id int").parquet(table_dir)
 
 
 def latest_by_key(rows: DataFrame, key: list[str], order: list[F.Column]) -> DataFrame:
