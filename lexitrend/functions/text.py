@@ -84,6 +84,6 @@ def clean_tokens(content: Column | str, sequences: Sequence[str] = MOJIBAKE_SEQU
 
 
 def trim_whitespace(col: Column | str) -> Column:
-    """Remove leading and trailing white space (any Unicode space separator too)."""
+    """Remove leading and trailing white space of any Unicode kind."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

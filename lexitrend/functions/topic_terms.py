@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexitrend.functions.text import trim_whitespace
+
 # A decimal number, optionally signed, with optional fraction and exponent.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -24,6 +26,13 @@ def without_trailing_comma(label: Column | str) -> Column:
     return F.regexp_replace(_col(label), ",$", "")
 
 
+def label_key(label: Column | str) -> Column:
+    """What a label means whatever its case, order, repeats and spaces; null if it has no terms."""
+    parts = F.transform(F.split(_col(label), ","), lambda part: F.lower(trim_whitespace(part)))
+    key = F.array_join(F.array_sort(F.array_distinct(F.array_remove(parts, ""))), ",")
+    return F.when(key != "", key)
+
+
 def parse_number_list(text: Column | str) -> Column:
     """Split comma-joined numbers into an array of doubles; bad items become null."""
     items = F.split(_col(text), ",")

@@ -117,16 +117,22 @@ def delay_hours() -> F.Column:
     return micros / F.lit(3_600_000_000.0)
 
 
+def is_late(max_delay_hours: float) -> F.Column:
+    """Whether a row came more than ``max_delay_hours`` after publication; null if that is unknown."""
+    return (F.unix_micros("ingested_at") - F.unix_micros("published_at")
+            > F.lit(int(round(max_delay_hours * 3_600_000_000))))
+
+
+def late_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("article_id", "section", "published_at", "ingested_at", delay_hours().alias("delay_hours"))
+
+
 def late_arrivals(articles: DataFrame, max_delay_hours: float = 48.0) -> DataFrame:
     """Distinct deliveries that reached the feed more than ``max_delay_hours`` late."""
     rows = (articles.select("article_id", "ingested_at", "section", "published_at")
             .where(F.col("published_at").isNotNull())
             .dropDuplicates(VERSION_KEY))
-    late = F.unix_micros("ingested_at") - F.unix_micros("published_at") > F.lit(
-        int(round(max_delay_hours * 3_600_000_000)))
-    return (rows.where(late)
-            .select("article_id", "section", "published_at", "ingested_at",
-                    delay_hours().alias("delay_hours")))
+    return late_columns(rows.where(is_late(max_delay_hours)))
 
 
 def section_daily_counts(articles: DataFrame, max_delay_hours: float = 48.0) -> DataFrame:
@@ -134,8 +140,7 @@ def section_daily_counts(articles: DataFrame, max_delay_hours: float = 48.0) ->
     rows = (articles.select("article_id", "ingested_at", "section", "published_at")
             .where(F.col("published_at").isNotNull())
             .dropDuplicates(VERSION_KEY))
-    late = (F.unix_micros("ingested_at") - F.unix_micros("published_at")
-            > F.lit(int(round(max_delay_hours * 3_600_000_000))))
+    late = is_late(max_delay_hours)
     return (rows.groupBy("section", utc_date("published_at").alias("day"))
             .agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late")))
 

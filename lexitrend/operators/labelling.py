@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.operators.scoring import (
-    corpus_features, corpus_size, cosine, cosine_scores, cosine_scores_all_pairs,
-    document_frequency, smoothed_idf, term_counts, topic_weights,
+    absent_scores, corpus_features, corpus_size, cosine, cosine_scores, cosine_scores_all_pairs,
+    document_frequency, hit_sums, smoothed_idf, term_counts, topic_weights,
 )
 from lexitrend.operators.skew import join_per_key
 from lexitrend.operators.topics import TopicSet, shifted_labels
-from lexitrend.settings import COMPAT, STANDARD, LabelOptions, materialize
+from lexitrend.settings import COMPAT, STANDARD, LabelOptions, materialize, stored
 
 
 def best_topic(scores: DataFrame) -> DataFrame:
@@ -34,6 +34,29 @@ def best_topic(scores: DataFrame) -> DataFrame:
             .select("article_id", "topic_id", "topic_ord", "score"))
 
 
+def best_topic_compat(features: DataFrame, topics: TopicSet, options: LabelOptions = COMPAT,
+                      repartition: bool = False) -> DataFrame:
+    """The winner among all topics when absent terms count as one occurrence.
+
+    A topic that an article shares no term with scores exactly 1, the highest score there is.
+    So the winner is the first such topic, unless a topic with hits scores 1 too and comes
+    before it. Only topics with hits are scored; the first free one is looked up per article.
+    """
+    weights = corpus_weights(features, topics, options)
+    by_article = features.repartition("article_id") if repartition else features
+    own = (hit_sums(term_counts(by_article), weights)
+           .withColumn("score", absent_scores(options.absent_tf, options.round_places))
+           .groupBy("article_id")
+           .agg(F.collect_list("topic_ord").alias("hits"),
+                F.min(F.when(F.col("score") > 0, F.struct((-F.col("score")).alias("rank"), "topic_ord"))).alias("best")))
+    scoring = (weights.where("s > 0").select(F.array_sort(F.collect_set("topic_ord"))).scalar())
+    free = F.array_except(scoring, F.coalesce("hits", F.array().cast("array<int>")))
+    first_free = F.when(F.size(free) > 0, F.struct(F.lit(-1.0).alias("rank"), free[0].alias("topic_ord")))
+    winner = (by_article.select("article_id").join(own, "article_id", "left")
+              .select("article_id", F.least("best", first_free).alias("winner")).where("winner is not null"))
+    return winner.select("article_id", "winner.topic_ord", (-F.col("winner.rank")).alias("score"))
+
+
 def winner_label(features: DataFrame, best: DataFrame, topics: TopicSet) -> DataFrame:
     """Every current article with its winner's label (no trailing ','), null without one."""
     labels = topics.broadcast().select("topic_id", F.col("label").alias("most_similar_topic"))
@@ -46,7 +69,7 @@ def winner_label(features: DataFrame, best: DataFrame, topics: TopicSet) -> Data
 def winner_label_shifted(features: DataFrame, best: DataFrame, topics: TopicSet,
                          unlabelled: str = "") -> DataFrame:
     """The label the legacy labelling job wrote: shifted by one ordinal, 'none' for the last."""
-    shifted = F.broadcast(shifted_labels(topics.table).select("topic_ord", "shifted_label"))
+    shifted = shifted_labels(topics.broadcast()).select("topic_ord", "shifted_label")
     return (features.select("article_id")
             .join(best.select("article_id", "topic_ord"), "article_id", "left")
             .join(shifted, "topic_ord", "left")
@@ -137,7 +160,7 @@ def labels_from_features(features: DataFrame, topics: TopicSet,
         rows = rows.repartition("article_id")
     counts = (rows.select(*keys, F.explode_outer("matched").alias("term"))
               .groupBy(*keys, "term").agg(F.count("term").alias("c")))
-    w = F.broadcast(weights.select("term", "topic_id", "topic_ord", "idf", "s"))
+    w = topics.per_term(weights.select("term", "topic_id", "topic_ord", "idf", "s"))
     tf = 1.0 + F.log(F.col("c").cast("double"))
     idf2 = F.col("idf") * F.col("idf")
     sums = (counts.join(w, "term", "left")
@@ -173,8 +196,7 @@ def compat_labels_from_features(features: DataFrame, topics: TopicSet, n_docs: i
                                 checkpoint: bool = True, hot_rows: int = 100_000) -> DataFrame:
     """Legacy labels from compact features that carry ``sub_terms``."""
     options = COMPAT.with_n_docs(n_docs)
-    scores = score_corpus(features, topics, options, repartition=checkpoint)
-    best = best_topic(scores)
+    best = best_topic_compat(features, topics, options, repartition=checkpoint)
     shifted = winner_label_shifted(features, best, topics, unlabelled=options.unlabelled or "")
     labelled = (features.select("article_id", "title")
                 .join(shifted.select("article_id", "most_similar_topic"), "article_id"))
@@ -200,3 +222,24 @@ def label_mode_agreement(standard: DataFrame, legacy: DataFrame) -> DataFrame:
     return (pairs.groupBy("label")
             .agg(F.count(F.lit(1)).alias("n_articles"), F.count_if(agree).alias("n_agree"))
             .withColumn("agreement", F.col("n_agree") / F.col("n_articles")))
+
+
+def label_quality_report(standard: DataFrame, legacy: DataFrame, topics: TopicSet) -> DataFrame:
+    """Per topic, how many articles each way of labelling gives it, and how many both do.
+
+    standard: article_id, topic_id; legacy: article_id, most_similar_topic. Articles are first
+    counted by the pair of results, which leaves at most one row per pair of labels. Topics
+    with equal labels share their legacy articles.
+    """
+    pairs = stored(standard.select("article_id", "topic_id")
+                   .join(legacy.select("article_id", "most_similar_topic"), "article_id")
+                   .groupBy("topic_id", "most_similar_topic").agg(F.count(F.lit(1)).alias("n")), "label-pairs")
+    table = topics.table.select("topic_id", "label", F.concat("label", F.lit(",")).alias("most_similar_topic"))
+    by_standard = pairs.groupBy("topic_id").agg(F.sum("n").alias("n_standard"))
+    by_legacy = pairs.groupBy("most_similar_topic").agg(F.sum("n").alias("n_original"))
+    both = pairs.withColumnRenamed("n", "n_agree")
+    count = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_standard", "n_original", "n_agree")}
+    return (table.join(by_standard, "topic_id", "left").join(by_legacy, "most_similar_topic", "left")
+            .join(both, ["topic_id", "most_similar_topic"], "left")
+            .select("topic_id", "label", *[c.alias(name) for name, c in count.items()],
+                    F.when(count["n_standard"] > 0, count["n_agree"] / count["n_standard"]).alias("agreement")))

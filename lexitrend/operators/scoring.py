@@ -19,6 +19,7 @@ per topic term at most), broadcast back.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,11 +87,11 @@ def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool =
                 joined = F.array_join("tokens", ",")
             else:
                 joined = F.array_join(F.array_distinct("tokens"), ",")
-            # One test per term over a column computed once per row. (Inside a lambda the
-            # joined string would be inlined and rebuilt for every term.)
-            cur = cur.withColumn("_joined", joined)
-            found = [F.when(F.col("_joined").contains(F.lit(t)), F.lit(t)) for t in topics.vocabulary]
-            cols.append(F.array_compact(F.array(*found)).alias("sub_terms"))
+            # The terms are one literal, so the plan does not grow with them. The outer lambda
+            # binds the joined string, which is thus built once per row and not per term.
+            terms = F.from_json(F.lit(json.dumps(topics.vocabulary)), "array<string>")
+            cols.append(F.transform(F.array(joined), lambda text: F.filter(terms, lambda t: text.contains(t)))[0]
+                        .alias("sub_terms"))
         else:
             cur = _substring_terms_by_join(cur, topics)
             cols.append("sub_terms")
@@ -98,11 +99,20 @@ def article_features(rows: DataFrame, topics: TopicSet, substring_terms: bool =
 
 
 def _substring_terms_by_join(tokens_df: DataFrame, topics: TopicSet) -> DataFrame:
-    """Distinct terms found in the ','-joined tokens, by a conditional join (large vocabularies)."""
+    """Distinct terms found in the ','-joined tokens, for large vocabularies.
+
+    The joined tokens are cut at every place into pieces of the lengths that terms have, and
+    the pieces are joined to the terms by equality.
+    """
     terms = topics.table.select(F.explode("distinct_terms").alias("_term")).distinct()
-    joined = tokens_df.select("article_id", F.array_join("tokens", ",").alias("_joined"))
-    found = (joined.join(terms, F.col("_joined").contains(F.col("_term")))
-             .groupBy("article_id").agg(F.array_sort(F.collect_set("_term")).alias("sub_terms")))
+    lengths = [r.n for r in terms.select(F.char_length("_term").alias("n")).distinct().collect()]
+    places = (tokens_df.select("article_id", F.array_join("tokens", ",").alias("_joined"))
+              .select("article_id", "_joined", F.explode_outer(
+                  F.sequence(F.lit(1), F.greatest(F.char_length("_joined"), F.lit(1)))).alias("_at")))
+    pieces = places.select("article_id", F.explode(F.array(
+        *[F.substring("_joined", F.col("_at"), F.lit(n)) for n in sorted(lengths)])).alias("_term")).distinct()
+    found = (pieces.join(terms, "_term")
+             .groupBy("article_id").agg(F.array_sort(F.collect_list("_term")).alias("sub_terms")))
     return (tokens_df.join(found, "article_id", "left")
             .withColumn("sub_terms", F.coalesce("sub_terms", F.array().cast("array<string>"))))
 
@@ -162,17 +172,18 @@ def smoothed_idf(doc_freq: DataFrame, n_docs: int | Column | None = None) -> Dat
 def topic_weights(topics: TopicSet, idf: DataFrame) -> DataFrame:
     """Per topic and distinct term: idf, and the topic's S = sum of idf^2 over its terms.
 
-    Bounded by the topic table (one row per topic term), so it is broadcast.
+    One row per topic term; hinted for broadcast when the vocabulary is small enough.
     """
     w = Window.partitionBy("topic_id")
-    return (topics.table.select("topic_id", "topic_ord", F.explode("distinct_terms").alias("term"))
-            .join(F.broadcast(idf.select("term", "idf")), "term")
-            .withColumn("s", F.sum(F.col("idf") * F.col("idf")).over(w)))
+    return topics.per_term(
+        topics.table.select("topic_id", "topic_ord", F.explode("distinct_terms").alias("term"))
+        .join(topics.per_term(idf.select("term", "idf")), "term")
+        .withColumn("s", F.sum(F.col("idf") * F.col("idf")).over(w)))
 
 
 def tfidf_weights(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """w = tf * idf per article, topic and present term."""
-    return (counts.join(F.broadcast(weights), "term")
+    return (counts.join(weights, "term")
             .select("article_id", "topic_id", "term",
                     ((1.0 + F.log(F.col("c").cast("double"))) * F.col("idf")).alias("w")))
 
@@ -195,12 +206,12 @@ def normalized_topic_vectors(weights: DataFrame) -> DataFrame:
 def hit_sums(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """Per article and topic with a hit: the three sums over hit terms.
 
-    counts is clustered on article_id and weights is broadcast, so the aggregate by
-    (article_id, topic_id) runs where the counts are, without a shuffle.
+    counts is clustered on article_id. Where weights is small enough to be broadcast, the
+    aggregate by (article_id, topic_id) runs where the counts are, without a shuffle.
     """
     tf = 1.0 + F.log(F.col("c").cast("double"))
     idf2 = F.col("idf") * F.col("idf")
-    return (counts.join(F.broadcast(weights), "term")
+    return (counts.join(weights, "term")
             .groupBy("article_id", "topic_id", "topic_ord")
             .agg(F.sum(idf2).alias("hit_s"),
                  F.sum(tf * idf2).alias("sum_tf_idf2"),
@@ -221,26 +232,34 @@ def cosine_scores(counts: DataFrame, weights: DataFrame, places: int = 9) -> Dat
     return sums.select("article_id", "topic_id", "topic_ord", score.alias("score"))
 
 
+def absent_scores(absent_tf: float, places: int) -> Column:
+    """The score from hit sums when the topic's other terms count as ``absent_tf``."""
+    b = float(absent_tf)
+    absent = F.col("s") - F.col("hit_s")
+    return cosine(F.lit(b) * absent + F.col("sum_tf_idf2"), F.lit(b * b) * absent + F.col("sum_tf2_idf2"),
+                  F.col("s"), places)
+
+
 def cosine_scores_all_pairs(features: DataFrame, counts: DataFrame, weights: DataFrame,
                             topics: TopicSet, absent_tf: float = 1.0, places: int = 9) -> DataFrame:
     """Every article against every topic, absent terms scoring ``absent_tf``.
 
-    Each article row is expanded into one row per topic from the checked, bounded topic
-    list (a scalar subquery), so the output is linear in the corpus; hit sums are joined
-    on (article_id, topic_id), both sides clustered on article_id.
+    An article's hit sums are gathered in one row, on which it already is clustered, and
+    looked up while the row is expanded into one row per topic. No pair is ever shuffled.
     """
-    pairs = article_topic_pairs(features, topics)
-    s_table = F.broadcast(weights.select("topic_id", "s").distinct())
-    sums = hit_sums(counts, weights).drop("topic_ord", "s")
-    b = float(absent_tf)
-    joined = (pairs.join(s_table, "topic_id", "left")
-              .join(sums, ["article_id", "topic_id"], "left")
-              .fillna(0.0, subset=["hit_s", "sum_tf_idf2", "sum_tf2_idf2", "s"]))
-    absent = F.col("s") - F.col("hit_s")
-    num = F.lit(b) * absent + F.col("sum_tf_idf2")
-    dsq = F.lit(b * b) * absent + F.col("sum_tf2_idf2")
-    return joined.select("article_id", "topic_id", "topic_ord",
-                         cosine(num, dsq, F.col("s"), places).alias("score"))
+    names = ["hit_s", "sum_tf_idf2", "sum_tf2_idf2"]
+    own = (hit_sums(counts, weights).groupBy("article_id")
+           .agg(F.map_from_entries(F.collect_list(F.struct("topic_id", F.struct(*names)))).alias("_hits")))
+    per_topic = (topics.table.select("topic_id", "topic_ord")
+                 .join(weights.select("topic_id", "s").distinct(), "topic_id", "left")
+                 .select(F.sort_array(F.collect_list(F.struct("topic_ord", "topic_id", "s")))).scalar())
+    pairs = (features.select("article_id").join(own, "article_id", "left")
+             .select("article_id", "_hits", F.explode(per_topic).alias("_t"))
+             .select("article_id", "_t.topic_id", "_t.topic_ord", "_t.s",
+                     F.col("_hits")[F.col("_t.topic_id")].alias("_own")))
+    sums = pairs.select("article_id", "topic_id", "topic_ord", F.coalesce("s", F.lit(0.0)).alias("s"),
+                        *[F.coalesce(f"_own.{c}", F.lit(0.0)).alias(c) for c in names])
+    return sums.select("article_id", "topic_id", "topic_ord", absent_scores(absent_tf, places).alias("score"))
 
 
 def article_topic_pairs(features: DataFrame, topics: TopicSet) -> DataFrame:

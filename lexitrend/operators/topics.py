@@ -149,9 +149,13 @@ class TopicSet:
         """The topic table, hinted for broadcast when it is small enough."""
         return F.broadcast(self.table) if self.n_topics <= BROADCAST_TOPICS else self.table
 
+    def per_term(self, rows: DataFrame) -> DataFrame:
+        """A table with a row per topic term, hinted for broadcast when there are few enough."""
+        return F.broadcast(rows) if self.vocabulary is not None else rows
+
     def terms(self) -> DataFrame:
         """One row per topic and term, hinted for broadcast when there are few enough."""
-        return F.broadcast(topic_terms(self.table)) if self.vocabulary is not None else topic_terms(self.table)
+        return self.per_term(topic_terms(self.table))
 
 
 def topic_set(topics: DataFrame, max_terms: int = LITERAL_TOPIC_TERMS) -> TopicSet:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.functions.topic_terms import without_trailing_comma
+from lexitrend.functions.topic_terms import label_key, without_trailing_comma
 from lexitrend.operators.topics import TopicSet
 
 DEFAULT_YEARS = (2016, 2017)
@@ -44,6 +44,20 @@ def topic_label_join(headlines: DataFrame, topics: TopicSet, compat: bool = Fals
     return matched.unionByName(unmatched)
 
 
+def repair_headline_labels(headlines: DataFrame, topics: TopicSet) -> DataFrame:
+    """Every headline row with its label rewritten to the topic that it means.
+
+    Labels and topics are compared as sets of terms, so case, order, repeated terms, outer
+    spaces and the trailing ',' do not matter; the lowest topic_id wins. The label becomes the
+    topic's own with a trailing ','. Other labels stay as given, with a null topic_id.
+    """
+    keys = topics.broadcast().select(label_key("label").alias("_key"), F.struct(
+        "topic_id", F.concat("label", F.lit(",")).alias("label")).alias("_topic")).where("_key is not null")
+    meant = keys.groupBy("_key").agg(F.min("_topic").alias("_topic"))
+    return (headlines.withColumn("_key", label_key("label")).join(meant, "_key", "left")
+            .select("headline", F.coalesce("_topic.label", "label").alias("label"), "pub_year", "_topic.topic_id"))
+
+
 def topic_year_table(headlines: DataFrame, topics: TopicSet, compat: bool = False) -> DataFrame:
     """Matching rows per (topic_id, pub_year), pub_year null included; topics without rows absent."""
     keys = _topic_keys(topics, compat).select("_match_key", "topic_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, clean_tokens
 from lexitrend.operators import corpus as C
 from lexitrend.operators import sketches as K
+from lexitrend.operators import topics as T
 from lexitrend.operators import vocabulary as V
 from lexitrend.settings import work_path
 from lexitrend.sources.tables import read_table
@@ -87,6 +88,12 @@ def top_terms_by_document_frequency(spark: SparkSession, tables_dir: str, k: int
     return V.top_terms_by_document_frequency(freqs, k, min_len)
 
 
+def emerging_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The fastest spreading words of each month and whether a topic covers them."""
+    topics = T.load_topic_table(read_table(spark, tables_dir, "topics"))
+    return V.emerging_terms(_articles(spark, tables_dir), T.topic_terms(topics), k)
+
+
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = C.current_articles(_articles(spark, tables_dir))
     return K.approx_distinct_tokens(current.select("section", clean_tokens("content").alias("tokens")))

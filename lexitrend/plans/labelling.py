@@ -173,7 +173,7 @@ def winner_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def winner_label_shifted(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
     features, topics = _features(spark, tables_dir, substring=True)
-    best = L.best_topic(L.score_corpus(features, topics, COMPAT.with_n_docs(n_docs), repartition=True))
+    best = L.best_topic_compat(features, topics, COMPAT.with_n_docs(n_docs), repartition=True)
     return L.winner_label_shifted(features, best, topics, unlabelled="")
 
 
@@ -190,3 +190,10 @@ def label_mode_agreement(spark: SparkSession, tables_dir: str, n_docs: int = 30)
     standard = L.labels_from_features(features, topics, repartition=True)
     legacy = L.compat_labels_from_features(features, topics, n_docs)
     return L.label_mode_agreement(standard, legacy)
+
+
+def label_quality_report(spark: SparkSession, tables_dir: str, n_docs: int = 30) -> DataFrame:
+    """Per topic, how often standard and legacy labelling agree: the effect of switching modes."""
+    features, topics = _features(spark, tables_dir, substring=True)
+    return L.label_quality_report(L.labels_from_features(features, topics, repartition=True),
+                                  L.compat_labels_from_features(features, topics, n_docs), topics)

@@ -316,7 +316,53 @@ WITH {_LABELS_IN_CONTEXT}
 SELECT title, label FROM labels
 """
 
+TOPIC_DRIFT_BY_MONTH_SQL = f"""
+WITH {_LABELS_IN_CONTEXT},
+won AS (SELECT topic_id, date_trunc('month', published_at AT TIME ZONE 'UTC')::DATE AS month FROM labels
+        WHERE topic_id IS NOT NULL AND published_at IS NOT NULL),
+months AS (SELECT month, count(*) AS total FROM won GROUP BY month)
+SELECT t.topic_id, m.month, count(w.topic_id) AS n, count(w.topic_id) / m.total AS share
+FROM months m CROSS JOIN topic t LEFT JOIN won w ON w.month = m.month AND w.topic_id = t.topic_id
+GROUP BY t.topic_id, m.month, m.total
+"""
+
+LABEL_QUALITY_REPORT_SQL = f"""
+WITH both_ways AS (
+  SELECT s.topic_id AS standard, c.most_similar_topic AS legacy
+  FROM ({STANDARD_LABELS_SQL}) s JOIN ({COMPAT_LABELS_SQL}) c USING (article_id)
+),
+topic AS (SELECT topic_id, array_to_string(from_json(terms, '["VARCHAR"]'), ',') AS label FROM topics),
+n AS (
+  SELECT t.topic_id, t.label, count(*) FILTER (WHERE standard = t.topic_id) AS n_standard,
+         count(*) FILTER (WHERE legacy = t.label || ',') AS n_original,
+         count(*) FILTER (WHERE standard = t.topic_id AND legacy = t.label || ',') AS n_agree
+  FROM topic t CROSS JOIN both_ways GROUP BY ALL
+)
+SELECT *, CASE WHEN n_standard > 0 THEN n_agree / n_standard END AS agreement FROM n
+"""
+
+EMERGING_TERMS_SQL = f"""
+WITH {CURRENT_CORPUS_CTE},
+dated AS (SELECT article_id, date_trunc('month', published_at AT TIME ZONE 'UTC')::DATE AS month, tokens
+          FROM cur WHERE published_at IS NOT NULL),
+months AS (SELECT month, count(*) AS total FROM dated GROUP BY month),
+held AS (SELECT month, term, count(*) AS n
+         FROM (SELECT DISTINCT article_id, month, unnest(tokens) AS term FROM dated) GROUP BY ALL),
+rises AS (
+  SELECT m.month, h.term, h.n / m.total AS share,
+         round(h.n / m.total - coalesce(e.n, 0) / p.total, 9) AS rise
+  FROM held h JOIN months m USING (month) JOIN months p ON p.month = (m.month - INTERVAL 1 MONTH)::DATE
+  LEFT JOIN held e ON e.month = p.month AND e.term = h.term
+)
+SELECT month, term, share, rise, (rank() OVER (PARTITION BY month ORDER BY rise DESC))::INTEGER AS rank,
+       term IN (SELECT term FROM vocab) AS in_topics
+FROM rises WHERE rise > 0 QUALIFY rank <= 20
+"""
+
 LABELLING_SQL.update({
+    "topic_drift_by_month": TOPIC_DRIFT_BY_MONTH_SQL,
+    "label_quality_report": LABEL_QUALITY_REPORT_SQL,
+    "emerging_terms": EMERGING_TERMS_SQL,
     "attach_year": ATTACH_YEAR_SQL,
     "monthly_topic_counts": MONTHLY_TOPIC_COUNTS_SQL,
     "topic_share_by_section": TOPIC_SHARE_BY_SECTION_SQL,

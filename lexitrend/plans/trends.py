@@ -83,6 +83,21 @@ def headlines_for_topic_year(spark: SparkSession, tables_dir: str, label: str |
     return T.headlines_for_topic_year(headlines, label, year)
 
 
+def run_repair_headline_labels(spark: SparkSession, headlines_path: str, topics_path: str,
+                               output_dir: str) -> DataFrame:
+    """Write the headlines with repaired labels as a table that the trend report can read."""
+    repaired = T.repair_headline_labels(read_parquet(spark, headlines_path, "labelled_headlines"),
+                                        topic_set(read_parquet(spark, topics_path, "topics")))
+    repaired.write.mode("errorifexists").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
+def repair_headline_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that name a topic in another spelling, written the way reports expect them."""
+    return run_repair_headline_labels(spark, table_path(tables_dir, "labelled_headlines"),
+                                      table_path(tables_dir, "topics"), work_path(spark, "repaired-headlines"))
+
+
 def unmatched_trend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.unmatched_trend_labels(*_inputs(spark, tables_dir))
 
@@ -123,8 +138,7 @@ def run_label_and_trend_report(spark: SparkSession, articles_path: str, topics_p
         raise FileExistsError(f"output folder exists: {output_dir}")
     topics = topic_set(read_parquet(spark, topics_path, "topics"))
     features = materialize(corpus_features(read_parquet(spark, articles_path, "articles"), topics))
-    labels = A.labels_in_context(features, topics)
-    A.attach_year(labels).join(labels.select("article_id", "topic_id"), "article_id") \
+    A.attach_year(A.labels_in_context(features, topics), "topic_id") \
         .write.mode("errorifexists").parquet(f"{output_dir}/labelled_articles")
     labelled = spark.read.parquet(f"{output_dir}/labelled_articles")
     A.article_trend_report(labelled, topics, years) \
@@ -144,6 +158,12 @@ def monthly_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.monthly_topic_counts(labels)
 
 
+def topic_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic's share of the articles won per month, to see topics rise and fade."""
+    _, labels, topics = _labelled_articles(spark, tables_dir)
+    return A.topic_drift_by_month(labels, topics)
+
+
 def topic_share_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, labels, _ = _labelled_articles(spark, tables_dir)
     return A.topic_share_by_section(labels)

@@ -133,7 +133,23 @@ SELECT h.headline, h.label, h.pub_year FROM labelled_headlines h, first_topic f
 WHERE regexp_replace(h.label, ',$', '') = regexp_replace(f.label, ',$', '') AND h.pub_year = 2016
 """
 
+def _meaning(label: str) -> str:
+    """The set of a label's terms, as a sorted list."""
+    part = r"lower(regexp_replace(x, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g'))"
+    return (f"list_sort(list_distinct(list_filter(list_transform(string_split({label}, ','), "
+            f"lambda x: {part}), lambda y: y <> '')))")
+
+
+REPAIR_HEADLINE_LABELS_SQL = f"""
+WITH {_TOPICS_CTE},
+meant AS (SELECT {_meaning("label")} AS terms, min(topic_id) AS topic_id FROM topic GROUP BY 1)
+SELECT h.headline, coalesce(t.label || ',', h.label) AS label, h.pub_year, t.topic_id
+FROM labelled_headlines h LEFT JOIN meant m ON m.terms = {_meaning("h.label")} AND len(m.terms) > 0
+LEFT JOIN topic t ON t.topic_id = m.topic_id
+"""
+
 TRENDS_SQL = {
+    "repair_headline_labels": REPAIR_HEADLINE_LABELS_SQL,
     "topic_counts": TOPIC_COUNTS_SQL,
     "topic_year_counts": TOPIC_YEAR_COUNTS_SQL,
     "topic_year_pivot": TOPIC_YEAR_PIVOT_SQL,

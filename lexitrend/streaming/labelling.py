@@ -32,12 +32,13 @@ def snapshot_weights(snapshot: DataFrame, topics: TopicSet) -> DataFrame:
 
 def _label_batch(topics: TopicSet, weights: DataFrame, labels_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_versions(batch.select("article_id", "title", "content", "section",
-                                              "published_at", "ingested_at"))
-        stamps = newest.select("article_id", "ingested_at", F.col("content").isNull().alias("removed"))
-        live = article_features(newest.where(F.col("content").isNotNull()), topics)
-        labels = labels_from_features(live, topics, STANDARD, weights)
-        out = (stamps.join(labels, "article_id", "left")
+        keep = ("ingested_at", "removed")
+        rows = batch.withColumn("removed", F.col("content").isNull())
+        if topics.vocabulary is None:  # matching by joins needs one row per article
+            features = article_features(latest_versions(rows), topics, keep=keep)
+        else:
+            features = latest_versions(article_features(rows, topics, keep=keep))
+        out = (labels_from_features(features, topics, STANDARD, weights, carry=keep)
                .select("article_id", "ingested_at", "removed", "title", "topic_id", "label", "score"))
         out.write.mode("overwrite").parquet(f"{labels_dir}/batch_id={batch_id}")
     return handle
