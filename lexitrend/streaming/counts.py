@@ -1,17 +1,16 @@
 """Running counts over streams: headline counts per topic and year, and topic-term
-document frequencies maintained with per-article state."""
+document frequencies maintained with the newest version of each article as state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from lexitrend.functions.arrays import explode_present
 from lexitrend.functions.text import clean_tokens
 from lexitrend.functions.topic_terms import without_trailing_comma
 from lexitrend.operators.topics import TopicSet
 from lexitrend.sources.tables import ARTICLES_SCHEMA, LABELLED_HEADLINES_SCHEMA
-from lexitrend.streaming.article_state import DELTA_SCHEMA, STATE_SCHEMA, apply_version
 from lexitrend.streaming.sinks import batch_writer, latest_by_key, read_batches, run_until_done
 
 
@@ -48,41 +47,45 @@ def read_topic_year_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 
 
 def document_frequency_stream(spark: SparkSession, source_path: str, topics: TopicSet,
-                              deltas_dir: str, checkpoint_dir: str,
+                              versions_dir: str, checkpoint_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each topic term's document frequency while article versions arrive.
 
-    Per-article state (latest ingested_at, whether it has content, its distinct topic
-    terms) lives in the state store, partitioned by article_id. Each batch writes the
-    summed changes per term to its own batch folder; the table is their running sum.
+    The streaming aggregate holds, per article_id, its newest version as a compact row: whether
+    it has content, and its distinct topic terms (all its distinct tokens, when there are too
+    many topic terms to send to every task). Each batch writes the articles it changed to its
+    own batch folder; the frequencies are counted over the newest row of each article.
     """
-    if topics.vocabulary is None:
-        raise ValueError("streaming document frequency needs a topic vocabulary small enough to ship to tasks")
-    vocab = list(topics.vocabulary)
     reader = spark.readStream.schema(ARTICLES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
-    versions = stream.select(
+    tokens = clean_tokens("content")
+    if topics.vocabulary is not None:
+        tokens = F.filter(tokens, lambda t: t.isin(list(topics.vocabulary)))
+    versions = reader.parquet(source_path).select(
         "article_id", "ingested_at",
-        F.col("content").isNotNull().alias("alive"),
-        F.array_distinct(F.filter(clean_tokens("content"), lambda t: t.isin(vocab))).alias("terms"))
-    deltas = versions.groupBy("article_id").applyInPandasWithState(
-        apply_version, outputStructType=DELTA_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    summed = batch_writer(deltas_dir, lambda b: b.groupBy("term").agg(F.sum("delta").alias("delta")))
-    query = (deltas.writeStream.outputMode("append").foreachBatch(summed)
+        F.struct(F.col("content").isNotNull().alias("present"),
+                 F.array_distinct(tokens).alias("terms")).alias("version"))
+    query = (_newest(versions).writeStream.outputMode("update")
+             .foreachBatch(batch_writer(versions_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     run_until_done(query)
-    return read_document_frequency(spark, deltas_dir, topics)
+    return read_document_frequency(spark, versions_dir, topics)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("article_id").agg(
+        F.max("ingested_at").alias("ingested_at"), F.max_by("version", "ingested_at").alias("version"))
 
 
-def read_document_frequency(spark: SparkSession, deltas_dir: str, topics: TopicSet) -> DataFrame:
-    rows = read_batches(spark, deltas_dir, "term string, delta long")
-    totals = rows.groupBy("term").agg(F.sum("delta").alias("df"))
-    n_docs = totals.where(F.col("term").isNull()).select(F.coalesce(F.sum("df"), F.lit(0))).scalar()
-    vocab = topics.table.select(F.explode("distinct_terms").alias("term")).distinct()
-    return (vocab.join(totals.where(F.col("term").isNotNull()), "term", "left")
+def read_document_frequency(spark: SparkSession, versions_dir: str, topics: TopicSet) -> DataFrame:
+    """(term, df, n_docs) for every topic term, over the articles whose newest version has content."""
+    rows = read_batches(spark, versions_dir, "article_id bigint, ingested_at timestamp, "
+                                             "version struct<present: boolean, terms: array<string>>")
+    current = _newest(rows).where("version.present").select("version.terms")
+    counts = explode_present(current, "terms", "term").groupBy("term").agg(F.count("*").alias("df"))
+    vocabulary = topics.table.select(F.explode("distinct_terms").alias("term")).distinct()
+    return (vocabulary.join(counts, "term", "left")
             .select("term", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"),
-                    n_docs.cast("bigint").alias("n_docs")))
+                    current.select(F.count("*")).scalar().alias("n_docs")))

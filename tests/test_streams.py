@@ -2,10 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexitrend.operators.labelling import label_documents
-from lexitrend.operators.scoring import corpus_features, document_frequency
 from lexitrend.operators.topics import topic_set
 from lexitrend.operators.trends import topic_year_table
 from lexitrend.sources.tables import ARTICLES_SCHEMA, LABELLED_HEADLINES_SCHEMA
@@ -51,15 +51,18 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     assert again.count() == df.count()
 
 
-def test_document_frequency_stream_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("max_terms", [100, 1])
+@pytest.mark.parametrize("parts", [PARTS, PARTS[::-1]], ids=["in order", "older versions last"])
+def test_document_frequency_stream_equals_batch(spark, tmp_path, max_terms, parts):
     df = _versions(spark)
-    tops = topic_set(topics(spark, [["apple", "kiwi"], ["plum", "fig"]]))
-    landing, deltas, ckpt = (str(tmp_path / n) for n in ("landing", "deltas", "ckpt"))
-    for part in _deliver(df, landing, PARTS):
+    tops = topic_set(topics(spark, [["apple", "kiwi"], ["plum", "fig"], ["unseen"]]), max_terms=max_terms)
+    landing, versions, ckpt = (str(tmp_path / n) for n in ("landing", "versions", "ckpt"))
+    for part in _deliver(df, landing, parts):
         part.write.mode("append").parquet(landing)
-        out = document_frequency_stream(spark, landing, tops, deltas, ckpt)
-    expected = document_frequency(corpus_features(df, tops), tops)
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+        out = document_frequency_stream(spark, landing, tops, versions, ckpt)
+    # Current articles: 1 "kiwi kiwi", 3 "fig", 4 "apple" and 5 "plum pear"; 2 was removed.
+    assert sorted(map(tuple, out.collect())) == [
+        ("apple", 1, 4), ("fig", 1, 4), ("kiwi", 1, 4), ("plum", 1, 4), ("unseen", 0, 4)]
 
 
 def test_label_stream_equals_batch_labels(spark, tmp_path):
