@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitrend.operators.skew import join_per_key
 from lexitrend.settings import stored
 
 DIMENSIONS = ["by_size", "by_lang", "by_source", "by_age"]
@@ -47,15 +48,16 @@ def with_metadata(docs: DataFrame, shards: int) -> DataFrame:
     total = rows.agg(F.sum("size"), F.max("doc_id"), F.min("doc_id")).first()
     limit = (total[0] or 0) / shards * LARGE_GROUP
     span = max(1, (total[1] or 0) - (total[2] or 0) + 1)
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.min("lang").alias("lang"),
-                                           F.min("source").alias("source"), F.min("doc_id").alias("doc_id"))
-    large = F.col("groups.bytes") > limit
-    own = {c: F.when(large, F.col(f"rows.{c}")).otherwise(F.col(f"groups.{c}")) for c in ("lang", "source", "doc_id")}
-    tie = _share(F.col("rows.text_hash"), F.when(large, F.col("rows.row"))) * 1e-6
-    places = {"by_size": F.log2("rows.size") / 40, "by_lang": _share(own["lang"]), "by_source": _share(own["source"]),
+    groups = stored(rows.groupBy("text_hash").agg(
+        F.count("*").alias("n"), F.sum("size").alias("group_bytes"),
+        *[F.min(c).alias(f"group_{c}") for c in ("lang", "source", "doc_id")]), "shard-groups")
+    large = F.col("group_bytes") > limit
+    own = {c: F.when(large, F.col(c)).otherwise(F.col(f"group_{c}")) for c in ("lang", "source", "doc_id")}
+    tie = _share(F.col("text_hash"), F.when(large, F.col("row"))) * 1e-6
+    places = {"by_size": F.log2("size") / 40, "by_lang": _share(own["lang"]), "by_source": _share(own["source"]),
               "by_age": (F.coalesce(own["doc_id"], F.lit(total[2])) - F.lit(total[2] or 0)) / float(span)}
-    return stored(rows.alias("rows").join(groups.alias("groups"), "text_hash")
-                  .select("rows.doc_id", "rows.size", "text_crc32", "rows.row",
+    return stored(join_per_key(rows, groups.drop("n"), "text_hash", ["row"], groups.select("text_hash", "n"))
+                  .select("doc_id", "size", "text_crc32", "row",
                           *[(F.coalesce(c, F.lit(0.0)) * (1 - 1e-5) + tie).alias(name) for name, c in places.items()]),
                   "shard-metadata")
 
