@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, clean_tokens
 from lexitrend.operators import corpus as C
+from lexitrend.operators import related as R
 from lexitrend.operators import sketches as K
 from lexitrend.operators import topics as T
 from lexitrend.operators import vocabulary as V
@@ -94,6 +95,11 @@ def emerging_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     return V.emerging_terms(_articles(spark, tables_dir), T.topic_terms(topics), k)
 
 
+def related_articles(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every current article, up to ``k`` others that are closest to it in wording."""
+    return R.related_articles(C.article_tokens(_articles(spark, tables_dir)), k)
+
+
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = C.current_articles(_articles(spark, tables_dir))
     return K.approx_distinct_tokens(current.select("section", clean_tokens("content").alias("tokens")))
