@@ -185,15 +185,15 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts are scored as texts without words; repeated rows are scored each;
     columns other than doc_id and text are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, ids = index_vectors(), WordIds()
+        fitted, index, ids = QualityModel(**shared.value), index_vectors(), WordIds()
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
-                x = np.stack([pooled(t.as_py(), shared.value.vectors, index, ids) for t in part.column(1)])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.scores(x))],
+                x = np.stack([pooled(t.as_py(), fitted.vectors, index, ids) for t in part.column(1)])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(fitted.scores(x))],
                                                  names=["doc_id", "score"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(score, "doc_id bigint, score double")
