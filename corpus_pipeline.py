@@ -26,8 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_copies(docs).where(~F.col("kept")).select("doc_id")
+    """Keep one document of each group of near copies, linked from a similarity of 0.8."""
+    copies = near_copies(docs, percent=80).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,14 +3,15 @@
 1. Every text becomes its set of word shingles and a signature of ``COORDINATES`` MinHash
    values. Texts with equal sets form one class, which one text stands for.
 2. Classes are posted under each coordinate-value pair. Two signatures that agree on at least
-   ``MATCHES`` coordinates share one of the ``COORDINATES - MATCHES + 1`` rarest pairs of
-   either, so only that prefix is joined, and passages that many documents share cost nothing.
-   Pairs that nobody else has are skipped at once.
+   m coordinates share one of the ``COORDINATES - m + 1`` rarest pairs of either, so only that
+   prefix is joined, and passages that many documents share cost nothing. Pairs that nobody
+   else has are skipped at once.
 3. Classes met through a posting, directly or by way of others, form a family. Within blocks
-   of a family, collisions are counted, pairs below ``MATCHES`` are skipped, and the others
-   are confirmed on the full shingle sets unless they are already known to be connected.
+   of a family, collisions are counted, pairs below m are skipped, and the others are
+   confirmed on the full shingle sets unless they are already known to be connected.
 
-A pair at the threshold of 0.85 falls short of ``MATCHES`` with a chance below 1 in 100,000.
+``least_matches`` gives the m of a threshold: a pair right at it falls short of m with a chance
+below 1 in 100,000.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,22 @@ from lexitrend.llm.components import connected
 from lexitrend.settings import stored
 
 COORDINATES = 48
-MATCHES = 29
+MISS_CHANCE = 1e-5
 BLOCK_ROWS = 256
 BLOCK_BYTES = 4 << 20
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) * 2 + 1
 
 
+def least_matches(percent: int) -> int:
+    """How many coordinates agree, but for ``MISS_CHANCE``, when sets share ``percent`` of their union."""
+    share, below = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        below += comb(COORDINATES, matches) * share ** matches * (1 - share) ** (COORDINATES - matches)
+        if below >= MISS_CHANCE:
+            return max(1, matches)
+    return COORDINATES
+
+
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word shingles.
 
@@ -83,14 +95,14 @@ def signed(docs: DataFrame) -> DataFrame:
                                  "set_hash binary, signature array<int>")
 
 
-def families(classes: DataFrame) -> DataFrame:
-    """(node, component): classes that may have a partner, grouped by shared rare postings."""
+def families(classes: DataFrame, least: int) -> DataFrame:
+    """(node, component): classes that may agree on ``least`` coordinates, grouped by shared rare postings."""
     posts = classes.select("node", F.posexplode("signature").alias("at", "value"))
     shared = posts.groupBy("at", "value").agg(F.count("*").alias("n")).where("n > 1")
     prefix = (posts.join(shared, ["at", "value"])
               .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "at", "value"))).alias("own"))
-              .where(F.size("own") >= MATCHES)
-              .select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - MATCHES + 1)).alias("post"))
+              .where(F.size("own") >= least)
+              .select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - least + 1)).alias("post"))
               .select("node", "post.at", "post.value"))
     prefix = stored(prefix, "postings")
     first = prefix.groupBy("at", "value").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -100,6 +112,7 @@ def families(classes: DataFrame) -> DataFrame:
 def links_in_block(nodes: list[int], texts: list[str], signatures: np.ndarray,
                    percent: int) -> Iterator[tuple[int, int]]:
     """Links that join what is linked in a block: at most one fewer than it has rows."""
+    least = least_matches(percent)
     sets = [shingle_set(t) for t in texts]
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -107,7 +120,7 @@ def links_in_block(nodes: list[int], texts: list[str], signatures: np.ndarray,
     group, present = np.arange(len(nodes)), np.zeros(codes.max() + 1, bool)
     for i in range(len(nodes) - 1):
         matches = (signatures[i + 1:] == signatures[i]).sum(axis=1)
-        near = i + 1 + np.flatnonzero((matches >= MATCHES) & (group[i + 1:] != group[i]))
+        near = i + 1 + np.flatnonzero((matches >= least) & (group[i + 1:] != group[i]))
         if not len(near):
             continue
         own = codes[starts[i]:starts[i] + sizes[i]]
@@ -176,7 +189,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select("set_hash", "one.doc_id", "one.text_hash", "signature",
                 (F.col("n_shingles") * 8).alias("bytes"), F.monotonically_increasing_id().alias("node")),
         "classes")
-    found = stored(families(classes.select("node", "signature")), "families")
+    found = stored(families(classes.select("node", "signature"), least_matches(percent)), "families")
     members = classes.drop("set_hash").join(found, "node")
     groups = connected(confirmed_links(members, docs, percent))
     placed = (classes.select("set_hash", "doc_id", "node").join(groups, "node", "left")

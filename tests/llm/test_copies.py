@@ -1,8 +1,9 @@
 import random
 
+from corpus_pipeline import keep_one_copy
 from lexitrend.llm.components import connected
 from lexitrend.llm.decontamination import passages, without_passages
-from lexitrend.llm.near_copies import near_copies
+from lexitrend.llm.near_copies import least_matches, near_copies
 from tests.llm.builders import documents, odd_texts, sentence
 
 
@@ -46,6 +47,22 @@ def test_groups_equal_brute_force(spark):
         assert rows[i].kept == (expected[i] == i)
 
 
+def test_training_data_keeps_one_of_texts_four_fifths_alike(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(20):
+        words = sentence(rng, 204).split()
+        texts += [" ".join(words), " ".join(words[:182] + sentence(rng, 22).split())]
+    alike = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in zip(texts[::2], texts[1::2])]
+    assert all(0.8 <= share < 0.85 for share in alike)
+    kept = keep_one_copy(spark, documents(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
+def test_few_pairs_at_the_threshold_are_passed_over():
+    assert [least_matches(p) for p in (80, 85, 100)] == [25, 29, 48]
+
+
 def test_rows_without_id_and_empty_table(spark):
     text = "a text that two rows share word for word"
     rows = near_copies(documents(spark, [text, text, None], [None, 7, None])).collect()
