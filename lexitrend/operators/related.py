@@ -1,9 +1,12 @@
 """Related stories: for each article, the others closest to it in wording.
 
 Comparing every article with every other one does not scale. Articles are put in order several
-times instead, each time by the signs of other random projections of their TF-IDF vectors, so that
-similar ones tend to stand close together. A window slides along each order, and the articles in it
-are compared exactly. Work grows in proportion to the corpus; some neighbours may be missed.
+times instead, each time by a few of their tokens, drawn at random in favour of heavy ones but alike
+for all articles, so that similar ones tend to stand close together. A window slides along each
+order, and the articles in it are compared exactly.
+
+How many orders that takes depends on the corpus. A sample of articles is therefore compared with
+all others, and orders are added until the scores found for the sample reach ``SHARE`` of the best.
 """
 
 from __future__ import annotations
@@ -15,22 +18,24 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrend.functions.arrays import explode_present
 from lexitrend.operators.skew import join_per_key
 from lexitrend.settings import stored
 
-ORDERS = 4
-SIGNS = 16  # projections behind each order
+ORDERS = 4  # at first; each further round doubles their number
+DRAWN = 4  # tokens behind each order
+SAMPLE = 256
+SHARE = 0.95
 WINDOW = 2_048
 PARTITION_ROWS = 8_192
 TOKENS_AT_ONCE = 4_096
 
 
 def article_vectors(tokens: DataFrame) -> DataFrame:
-    """One row per article with tokens: hashed tokens, weights of length 1, and a code per order.
+    """One row per article with tokens: hashed tokens, and weights of length 1.
 
     tokens: article_id, tokens; articles without tokens count towards the size of the corpus. A
     token found c times weighs (1 + ln c) * ln((N + 1) / (df + 1)).
@@ -45,18 +50,28 @@ def article_vectors(tokens: DataFrame) -> DataFrame:
     weighted = (join_per_key(counts, idf, "token", ["article_id"], frequencies)
                 .select("article_id", "token", ((1 + F.log("c")) * F.col("idf")).alias("weight"))
                 .where("weight > 0"))
-    signs = [F.sum(F.when(F.getbit(F.xxhash64("token"), F.lit(i)) == 1, F.col("weight"))
-                   .otherwise(-F.col("weight"))).alias(f"sign_{i}") for i in range(ORDERS * SIGNS)]
-    codes = [reduce(lambda code, i: code * 2 + (F.col(f"sign_{i}") > 0).cast("int"),
-                    range(o * SIGNS, (o + 1) * SIGNS), F.lit(0)).alias(f"code_{o}") for o in range(ORDERS)]
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
     return stored(weighted.groupBy("article_id")
-                  .agg(F.collect_list(F.struct("token", "weight")).alias("parts"), length, *signs)
+                  .agg(F.collect_list(F.struct("token", "weight")).alias("parts"), length)
                   .select("article_id", F.col("parts.token").alias("tokens"),
-                          F.transform("parts.weight", lambda w: w / F.col("length")).alias("weights"), *codes),
+                          F.transform("parts.weight", lambda w: w / F.col("length")).alias("weights")),
                   "related-vectors")
 
 
+def drawn_tokens(order: int) -> Column:
+    """The first tokens of an article in a race that a token of weight w wins with a chance of w squared.
+
+    A token has the same luck in all articles, so two articles often share their winners if they
+    share much of their weight.
+    """
+    def run(token: Column, weight: Column) -> Column:
+        luck = F.xxhash64(token, F.lit(order))
+        chance = (F.shiftrightunsigned(luck, 11) + 0.5) / float(1 << 53)
+        return F.struct((-F.log(chance) / (weight * weight)).alias("at"), luck.alias("luck"))
+
+    return F.slice(F.array_sort(F.zip_with("tokens", "weights", run)), 1, DRAWN)["luck"]
+
+
 def cosines(vectors: pd.DataFrame) -> np.ndarray:
     """The cosine of each pair of rows, summed over a few thousand tokens at a time."""
     rows = np.repeat(np.arange(len(vectors)), vectors.tokens.str.len())
@@ -96,25 +111,59 @@ def closest_in_windows(batches: Iterator[pd.DataFrame], k: int, window: int) ->
         yield compare(held)
 
 
+def best_sum(vectors: DataFrame, sample: pd.DataFrame, k: int, window: int) -> float:
+    """The sum of the ``k`` highest scores of each sampled article, over all other articles."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), window):
+                others = batch[first:first + window]
+                scores = cosines(pd.concat([sample, others], ignore_index=True))[:len(sample), len(sample):]
+                scores[sample.article_id.to_numpy()[:, None] == others.article_id.to_numpy()] = 0.0
+                best = -np.sort(-scores, axis=1)[:, :k]
+                yield pd.DataFrame({"article_id": np.repeat(sample.article_id.to_numpy(), best.shape[1]),
+                                    "score": best.ravel()})
+
+    scores = vectors.mapInPandas(compare, "article_id bigint, score double")
+    best = Window.partitionBy("article_id").orderBy(F.col("score").desc())
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .agg(F.sum("score")).first()[0])
+
+
 def related_articles(tokens: DataFrame, k: int = 5, window: int = WINDOW) -> DataFrame:
     """(article_id, rank, related_id, score): up to ``k`` other articles by descending cosine.
 
     tokens: one row per article, with article_id and tokens. Every score is exact for its pair and
-    above 0. All pairs are compared when the corpus fits into one window.
+    above 0. All pairs are compared when the corpus fits into one window; otherwise some neighbours
+    may be missed, at any size of the corpus about 5% of the sum of scores at most.
     """
     vectors = article_vectors(tokens)
-    partitions = max(1, vectors.count() // PARTITION_ROWS)
+    n_vectors = vectors.count()
+    partitions = max(1, n_vectors // PARTITION_ROWS)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return closest_in_windows(batches, k, window)
 
-    found = [vectors.repartitionByRange(partitions, f"code_{o}", "article_id")
-             .sortWithinPartitions(f"code_{o}", "article_id").select("article_id", "tokens", "weights")
-             .mapInPandas(search, "article_id bigint, related_id bigint, score double") for o in range(ORDERS)]
-    pairs = reduce(DataFrame.unionAll, found).groupBy("article_id", "related_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("article_id").orderBy(F.col("score").desc(), "related_id")
-    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("article_id", "rank", "related_id", "score"))
+    def in_order(order: int) -> DataFrame:
+        return (vectors.withColumn("drawn", drawn_tokens(order)).repartitionByRange(partitions, "drawn", "article_id")
+                .sortWithinPartitions("drawn", "article_id").select("article_id", "tokens", "weights")
+                .mapInPandas(search, "article_id bigint, related_id bigint, score double"))
+
+    def closest(found: list[DataFrame]) -> DataFrame:
+        pairs = reduce(DataFrame.unionAll, found).groupBy("article_id", "related_id").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("article_id").orderBy(F.col("score").desc(), "related_id")
+        return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("article_id", "rank", "related_id", "score"))
+
+    if n_vectors <= window:
+        return closest([in_order(0)])
+    sample = vectors.orderBy(F.xxhash64("article_id")).limit(SAMPLE).toPandas()
+    sampled = F.col("article_id").isin(sample.article_id.to_list())
+    wanted = SHARE * best_sum(vectors, sample, k, window)
+    orders, found = ORDERS, stored(closest([in_order(o) for o in range(ORDERS)]), "related")
+    while (found.where(sampled).agg(F.sum("score")).first()[0] or 0.0) < wanted:
+        more = [in_order(o) for o in range(orders, 2 * orders)]
+        orders, found = 2 * orders, stored(closest([found.drop("rank"), *more]), "related")
+    return found
 
 
 # Tasks get the functions above with the job, so the package need not be installed on executors.

@@ -1,6 +1,7 @@
 """Related stories against a comparison of all pairs."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -45,6 +46,17 @@ def test_scores_are_right_and_few_neighbours_are_missed(spark, folder, window, s
     check(related_articles(tokens, 5, window).collect(), expected, 5, share)
 
 
+def test_single_neighbours_are_found_in_a_corpus_of_many_windows(spark):
+    rng = random.Random(6)
+    rows = []
+    for pair in range(400):
+        shared = [f"w{rng.randrange(20_000)}" for _ in range(21)]
+        rows += [(2 * pair + i, shared + [f"w{rng.randrange(20_000)}" for _ in range(9)]) for i in (0, 1)]
+    rng.shuffle(rows)
+    tokens = spark.createDataFrame([(i, words) for i, (_, words) in enumerate(rows)], "article_id bigint, tokens array<string>")
+    check(related_articles(tokens, 1, 16).collect(), all_cosines({i: words for i, (_, words) in enumerate(rows)}), 1, 0.9)
+
+
 def test_small_and_odd_articles(spark, tmp_path):
     rows = [(1, "a", "apple kiwi plum"), (2, "b", "apple kiwi plum"), (3, "c", "apple fig"), (4, None, ""),
             (5, "e", None), (6, "f", "the and of"), (7, "g", "walnut"), (8, "h", "date " * 30_000 + "fig")]
