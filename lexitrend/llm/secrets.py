@@ -1,7 +1,8 @@
 """Secrets in texts: certain ones by their form, weak ones when complementary parts meet.
 
 An access identifier, a secret and an endpoint are worth little apart. Strings that are only
-possibly one of them are reported when a part of another role lies within ``SCOPE`` characters.
+possibly one of them are reported when at most ``SCOPE`` characters separate them from a part of
+another role.
 """
 
 from __future__ import annotations
@@ -44,14 +45,24 @@ def certain_secrets(text: Column) -> Column:
 def linked_parts(rows: DataFrame) -> DataFrame:
     """(doc_id, text_hash, weak): possible parts with a part of another role within reach.
 
-    The interval join runs as a window over positions: parts with the same role never pair up,
+    The interval join runs as two windows over positions, which carry the furthest end of each
+    role before a part and the nearest start after it: parts with the same role never pair up,
     and the work stays linear in the number of parts.
     """
     parts = (rows.where(F.size("weak") > 0).dropDuplicates(["doc_id", "text_hash"])
              .select("doc_id", "text_hash", F.explode(F.concat("certain", "weak")).alias("span"))
              .withColumn("role", F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("span.kind")]))
-    near = (Window.partitionBy("doc_id", "text_hash").orderBy("span.start").rangeBetween(-SCOPE, SCOPE))
-    meets = {role: F.max(F.col("role") == role).over(near) for role in ("secret", "identifier", "endpoint")}
+    text, others = Window.partitionBy("doc_id", "text_hash"), (Window.unboundedPreceding, -1)
+    before = text.orderBy("span.start", "span.rank").rowsBetween(*others)
+    after = text.orderBy(F.desc("span.start"), F.desc("span.rank")).rowsBetween(*others)
+
+    def met(role: str) -> Column:
+        end = F.max(F.when(F.col("role") == role, F.col("span.end"))).over(before)
+        start = F.min(F.when(F.col("role") == role, F.col("span.start"))).over(after)
+        return (F.coalesce(F.col("span.start") - end <= SCOPE, F.lit(False))
+                | F.coalesce(start - F.col("span.end") <= SCOPE, F.lit(False)))
+
+    meets = {role: met(role) for role in ("secret", "identifier", "endpoint")}
     linked = F.when(F.col("role") == "secret", meets["identifier"] | meets["endpoint"]).otherwise(meets["secret"])
     return (parts.withColumn("linked", linked)
             .where(F.col("linked") & (F.col("span.rank") >= len(CERTAIN)))

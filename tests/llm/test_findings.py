@@ -61,6 +61,15 @@ def test_weak_parts_count_only_together(spark):
     assert rows == {0: {"identifier", "key_text"}, 1: set(), 2: set(), 3: set(), 4: {"endpoint", "key_text"}}
 
 
+def test_reach_is_measured_across_the_gap(spark):
+    # Made-up tokens and addresses. The secret is longer than the reach; the gap is 1, 200 or 201 characters.
+    token, link = "token=" + "aZ9." * 100, "https://db.example.org/" + "x" * 300
+    texts = [f"{token} {link}", f"{link} {token}", f"{token}{' ' * 200}{link}", f"{token}{' ' * 201}{link}",
+             f"{link}{' ' * 200}{token}", f"{link}{' ' * 201}{token}"]
+    rows = {r.doc_id: [s.kind for s in r.linked] for r in find_secrets(documents(spark, texts)).collect()}
+    assert rows == {i: [] if i in (3, 5) else ["endpoint"] for i in range(6)}
+
+
 def test_masking_keeps_the_rest(spark):
     docs = documents(spark, ["write to me@mail.example.org now", None, "call phone 212-555-0147 today", "plain"])
     out = mask_personal_data(docs)
