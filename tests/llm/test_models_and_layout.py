@@ -66,6 +66,21 @@ def test_shards_balance_and_number_rows(spark):
     assert shard(documents(spark, ["x"]).where("false")).count() == 0
 
 
+def test_long_chats_keep_their_speakers_and_context(spark):
+    # A made-up chat of three parts; cy speaks only in the first one.
+    said = ["Be kind", "a1", "c2", "a3", "b4", "a5", "b6", "a7", "b8"]
+    roles = ["system", "ann", "cy", "ann", "bob", "ann", "bob", "ann", "bob"]
+    rows = [(1, i, role, text) for i, (role, text) in enumerate(zip(roles, said))]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    views = {(r.segment, r.speaker): r for r in perspectives(turns, 4, 2).collect()}
+    assert set(views) == {(part, who) for part in range(3) for who in ("ann", "bob", "cy")}
+    ann = views[1, "ann"]
+    assert ann.text.startswith("<|system|>\nBe kind\n<|user:cy|>\nc2\n<|assistant|>\na3\n<|user:bob|>\nb4\n")
+    assert [ann.text[s.start:s.end] for s in ann.learn] == ["a5", "a7"]
+    whole = {r.speaker: r.text for r in perspectives(turns).collect()}
+    assert whole == {who: "".join(views[part, who].text[views[part, who].begin:] for part in range(3)) for who in whole}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up chat, with a repeated turn, a null text and a turn without a number.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None),
