@@ -126,7 +126,7 @@ def manifest(docs: DataFrame, received: str = "text") -> DataFrame:
     tops = reduce(DataFrame.unionByName, [nodes.where(f"n > {FAN ** (i - 1) if i else 0} and n <= {FAN ** i}")
                                           .select("tree", "digest") for i, nodes in enumerate(levels)])
     sources = levels_above(ranked(tops.select(F.lit(0).alias("tree"), F.col("tree").alias("name"), "digest"), "name"))
-    start = docs.sparkSession.range(1).select(F.lit(0).alias("tree"), F.array().cast(PATH).alias("path"))
+    start = docs.sparkSession.range(1).select(F.col("id").cast("int").alias("tree"), F.array().cast(PATH).alias("path"))
     crown = stored(with_paths(sources, start).select(F.col("name").alias("tree"), "path", F.col("top").alias("root")),
                    "manifest-sources")
     rows = with_paths(levels, crown).withColumn("folded_root", folded(F.col("now"), F.col("path")))
