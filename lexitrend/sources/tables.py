@@ -44,12 +44,33 @@ PRODUCTS_SCHEMA = T.StructType([
     T.StructField("department", T.StringType()),
 ])
 
+SEARCHES_SCHEMA = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("searched_at", T.TimestampType()),
+])
+
+QUOTED_HEADLINES_SCHEMA = T.StructType([
+    T.StructField("quote_id", T.LongType()),
+    T.StructField("headline", T.StringType()),
+    T.StructField("quoted_at", T.TimestampType()),
+])
+
+DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("article_id", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "articles": ARTICLES_SCHEMA,
     "topics": TOPICS_SCHEMA,
     "labelled_headlines": LABELLED_HEADLINES_SCHEMA,
     "order_lines": ORDER_LINES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
+    "searches": SEARCHES_SCHEMA,
+    "quoted_headlines": QUOTED_HEADLINES_SCHEMA,
+    "deliveries": DELIVERIES_SCHEMA,
 }
 
 
