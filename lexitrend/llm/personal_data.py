@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitrend.llm.spans import count_kind, find_spans, masked, span_list
+from lexitrend.llm.spans import apart, count_kind, find_spans, masked, span_list
 from lexitrend.settings import stored
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -126,8 +126,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     loose = F.concat(*[find_spans(text, row[0], len(CERTAIN) + i, row[1]) for i, row in enumerate(LOOSE)])
     rows = stored(docs.select(F.struct("*").alias("doc"), certain_spans(text).alias("certain"), loose.alias("loose"))
                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    rows = rows.withColumn("loose", F.filter("loose", lambda w: ~F.exists(
-        "certain", lambda c: (c["start"] < w["end"]) & (w["start"] < c["end"]))))
+    rows = rows.withColumn("loose", apart(F.col("loose"), F.col("certain")))
     spans = voted(rows.where(F.size("loose") > 0).select("row", F.explode("loose").alias("span")))
     likely = spans.where(span_classifier(spans)).groupBy("row").agg(F.collect_list("span").alias("likely"))
     return (rows.join(likely, "row", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitrend.llm.spans import count_kind, find_spans, span_list
+from lexitrend.llm.spans import apart, count_kind, find_spans, span_list
 from lexitrend.settings import stored
 
 SCOPE = 200
@@ -23,13 +23,14 @@ CERTAIN = [
     ("access", r"AKIA[A-Z0-9]{16,}+"),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 ]
-# Possible parts of a credential: (kind, pattern).
+# Possible parts of a credential: (kind, pattern). A part that overlaps an earlier one is left out, so
+# a long word inside an address is no key.
 WEAK = [
+    ("endpoint", r"\b(?:https?|jdbc:[a-z]{2,12}|postgres|postgresql|mysql|mongodb|redis|amqp|s3)"
+                 r"://[^\s\"'<>]++"),
     ("identifier", r"(?i)\b(?:user|username|login|client_id|account|access_key_id)[\"']?\x20*+[:=]"
                    r"\x20*+[\"']?[A-Za-z0-9._@-]{3,}+"),
     ("key_text", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{32,}+={0,2}"),
-    ("endpoint", r"\b(?:https?|jdbc:[a-z]{2,12}|postgres|postgresql|mysql|mongodb|redis|amqp|s3)"
-                 r"://[^\s\"'<>]++"),
 ]
 ROLES = {"assign": "secret", "hex": "secret", "key_text": "secret", "access": "identifier",
          "identifier": "identifier", "endpoint": "endpoint"}
@@ -76,11 +77,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     than doc_id and text are ignored. A weak part that overlaps a certain secret is left out.
     """
     text = F.coalesce("text", F.lit(""))
-    weak = F.concat(*[find_spans(text, kind, len(CERTAIN) + i, p) for i, (kind, p) in enumerate(WEAK)])
-    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                              certain_secrets(text).alias("certain"), weak.alias("weak")), "secrets")
-    rows = rows.withColumn("weak", F.filter("weak", lambda w: ~F.exists(
-        "certain", lambda c: (c["start"] < w["end"]) & (w["start"] < c["end"]))))
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), certain_secrets(text).alias("certain"), *[
+        find_spans(text, kind, len(CERTAIN) + i, p).alias(kind) for i, (kind, p) in enumerate(WEAK)]), "secrets")
+    for i, (kind, _) in enumerate(WEAK):
+        rows = rows.withColumn(kind, apart(F.col(kind), F.concat("certain", *[k for k, _ in WEAK[:i]])))
+    rows = rows.select("doc_id", "text_hash", "certain", F.concat(*[kind for kind, _ in WEAK]).alias("weak"))
     linked = linked_parts(rows).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     return (rows.join(linked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
             .select("doc_id", "certain", F.coalesce("linked", F.filter("weak", lambda s: F.lit(False))).alias("linked")))

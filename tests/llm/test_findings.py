@@ -1,13 +1,14 @@
 """All addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from lexitrend.llm.personal_data import VOTES, find_personal_data, mask_personal_data, reliabilities
 from lexitrend.llm.secrets import find_secrets
-from lexitrend.llm.spans import span_list
+from lexitrend.llm.spans import SPAN, apart, span_list
 from tests.llm.builders import documents, odd_texts
 
 KEY = "AKIA" + "QWERTY123456UIOP"
@@ -61,6 +62,14 @@ def test_weak_parts_count_only_together(spark):
     assert rows == {0: {"identifier", "key_text"}, 1: set(), 2: set(), 3: set(), 4: {"endpoint", "key_text"}}
 
 
+def test_part_of_an_address_is_no_key(spark):
+    # Made-up addresses and keys.
+    link, key = "https://example.com/news/2017/05/12/worldwidestoryaboutthemarket", "Zz9" * 12
+    texts = [link, f"{link} {key}", f"login: {key}"]
+    rows = {r.doc_id: {s.kind for s in r.linked} for r in find_secrets(documents(spark, texts)).collect()}
+    assert rows == {0: set(), 1: {"endpoint", "key_text"}, 2: set()}
+
+
 def test_reach_is_measured_across_the_gap(spark):
     # Made-up tokens and addresses. The secret is longer than the reach; the gap is 1, 200 or 201 characters.
     token, link = "token=" + "aZ9." * 100, "https://db.example.org/" + "x" * 300
@@ -70,6 +79,33 @@ def test_reach_is_measured_across_the_gap(spark):
     assert rows == {i: [] if i in (3, 5) else ["endpoint"] for i in range(6)}
 
 
+def test_many_matches_in_one_text(spark):
+    # 3,000 made-up addresses; a loose number in every tenth place, and some that overlap an address.
+    parts = [f"10.0.{i % 250}.{i % 7}" + (" call 212-555-0147" if i % 10 == 0 else "") + "é" * (i % 3) for i in range(3000)]
+    text = " ".join(parts)
+    docs = documents(spark, [text, "1.2.3.4", "x"])
+    row = next(r for r in find_personal_data(docs).collect() if r.doc.doc_id == 0)
+    found = [(s.start, s.end) for s in row.certain if s.kind == "ip"]
+    assert found == [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text)]
+    out = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert out[1] == "[IP]" and out[2] == "x"
+    assert re.sub("10[.][0-9.]+", "[IP]", text) in (out[0], out[0].replace("[LOCAL_PHONE]", "212-555-0147"))
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(14)
+
+    def spans(n, width):
+        starts = sorted(rng.sample(range(2000), n))
+        return [(s, 0, s + rng.randint(1, width), "k", "v", "b") for s in starts]
+
+    rows = [(i, spans(rng.choice((0, 3, 90)), 12), spans(rng.choice((0, 3, 90)), 30)) for i in range(40)]
+    table = spark.createDataFrame(rows, f"id int, a array<{SPAN}>, b array<{SPAN}>")
+    for r in table.select("id", apart(F.col("a"), F.col("b")).alias("left")).collect():
+        _, own, others = rows[r.id]
+        assert [tuple(s) for s in r.left] == [s for s in own if all(s[2] <= o[0] or o[2] <= s[0] for o in others)]
+
+
 def test_masking_keeps_the_rest(spark):
     docs = documents(spark, ["write to me@mail.example.org now", None, "call phone 212-555-0147 today", "plain"])
     out = mask_personal_data(docs)
