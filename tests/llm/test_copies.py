@@ -1,8 +1,9 @@
+import math
 import random
 
 from corpus_pipeline import keep_one_copy
 from lexitrend.llm.components import connected
-from lexitrend.llm.decontamination import passages, without_passages
+from lexitrend.llm.decontamination import MASKS, passages, without_passages
 from lexitrend.llm.near_copies import least_matches, near_copies
 from tests.llm.builders import documents, odd_texts, sentence
 
@@ -96,3 +97,51 @@ def test_passages_survive_replaced_words(spark):
     kept = without_passages(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(n))
     assert without_passages(docs, benchmark.where("false")).count() == docs.count()
+
+
+def test_long_items_are_found_only_where_a_passage_leaked(spark):
+    rng = random.Random(15)
+    common = sentence(rng, 400).split()  # made-up language of few words, so that single words often agree
+
+    def text(n):
+        return " ".join(rng.choice(common) for _ in range(n))
+
+    item = text(3000).split()
+    clean = []
+    for _ in range(20):
+        at = rng.randrange(2900)
+        clean.append(" ".join([text(1500), *item[at:at + 6], text(1500)]))
+    part = item[700:740]
+    part[5] = part[11] = part[22] = "other"
+    leaks = [text(300) + " " + " ".join(part) + " " + text(300), " ".join(item[-30:]) + " " + text(50)]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, "one two three four five"), (2, "six seven")], "item_id bigint, text string")
+    docs = documents(spark, clean + leaks + ["zero one two three four five six seven", "one two three four", item[-1]])
+    found = {(r.doc_id, r.item_id, r.matched >= r.needed) for r in passages(docs, benchmark).collect()}
+    assert found == {(20, 0, True), (21, 0, True), (22, 1, True)}
+
+
+def test_passages_equal_a_comparison_at_every_place(spark):
+    rng = random.Random(16)
+    common = sentence(rng, 30).split()
+    items = [[rng.choice(common) for _ in range(n)] for n in (8, 12, 30, 45)]
+    texts = []
+    for _ in range(60):
+        own = rng.choice(items)
+        at = rng.randrange(len(own) - 7)
+        part = [w if rng.random() > 0.12 else "new" for w in own[at:at + rng.randint(7, 40)]]
+        texts.append([rng.choice(common) for _ in range(rng.randint(0, 20))] + part + ["end"] * rng.randint(0, 9))
+
+    def seeded(a):
+        return any(all(i + m < len(a) and a[i + m] for m in mask) for i in range(len(a)) for mask in MASKS)
+
+    expected = set()
+    for d, own in enumerate(texts):
+        for n, item in enumerate(items):
+            for shift in range(-len(item) + 1, len(own)):
+                same = [0 <= i + shift < len(own) and own[i + shift] == w for i, w in enumerate(item)]
+                best = max(sum(same[i:i + 25]) for i in range(len(same)))
+                if best >= math.ceil(0.8 * min(25, len(item))) and seeded(same):
+                    expected.add((d, n))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = passages(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 15
