@@ -63,13 +63,19 @@ def described(docs: DataFrame) -> DataFrame:
     return _sets(rows, "doc_id bigint, text_hash bigint", make, "n_shingles bigint, set_hash binary, drawn array<bigint>")
 
 
-def may_link(classes: DataFrame, percent: int) -> DataFrame:
-    """The classes that do not have too many of their drawn shingles to themselves."""
-    alone = (classes.select("node", F.explode("drawn").alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-             .groupBy("node").agg(F.count("*").alias("alone")))
+def may_link(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The classes that do not have too many of their drawn shingles to themselves.
+
+    Sets are told apart by a short hash here; those that share it with another set all stay.
+    """
+    key = F.xxhash64("set_hash").alias("key")
+    alone = (rows.select(key, F.explode("drawn").alias("shingle")).groupBy("shingle")
+             .agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
+             .groupBy("key").agg(F.count("*").alias("alone")))
+    classes = classes.withColumn("key", key)
+    alone = alone.join(classes.groupBy("key").count().where("count > 1"), "key", "left_anti")
     least = F.expr(f"n_shingles - (n_shingles * {percent} + 99) div 100")
-    return classes.drop("drawn").join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= least).drop("alone")
+    return classes.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= least).select("node", "text_key")
 
 
 def listed(sets: DataFrame, percent: int) -> DataFrame:
@@ -186,20 +192,19 @@ def overlap_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     than doc_id and text are ignored.
     """
     rows = stored(described(docs), "overlap-rows")
+    text_key = F.struct("doc_id", "text_hash")
     classes = stored(
         rows.where("set_hash is not null").groupBy("set_hash")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("one"),
-             F.first("n_shingles").alias("n_shingles"), F.first("drawn").alias("drawn"))
-        .select("set_hash", "one.doc_id", "one.text_hash", "n_shingles", "drawn", F.monotonically_increasing_id().alias("node")),
-        "overlap-classes")
-    wanted = stored(may_link(classes.drop("set_hash"), percent), "overlap-wanted")
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.col("text").cast("string"))
-    found = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-    sets = stored(_sets(found.dropDuplicates(["node"]).select("node", "text"), "node bigint",
-                        lambda own: (own.view(np.int64),), "shingles array<bigint>"), "overlap-sets")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), text_key.alias("text_key"))).alias("one"),
+             F.first("n_shingles").alias("n_shingles"))
+        .select("set_hash", "one.text_key", "n_shingles", F.monotonically_increasing_id().alias("node")), "overlap-classes")
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("text_key"), F.col("text").cast("string"))
+    found = (stored(may_link(rows, classes, percent), "overlap-wanted").join(texts, "text_key")
+             .dropDuplicates(["text_key"]).select("node", "text"))
+    sets = stored(_sets(found, "node bigint", lambda own: (own.view(np.int64),), "shingles array<bigint>"), "overlap-sets")
     members = families(listed(sets, percent)).join(sets.select("node", F.size("shingles").alias("size")), "node")
     groups = connected(all_links(members, sets, percent))
-    placed = (classes.select("set_hash", "doc_id", "node").join(groups, "node", "left")
+    placed = (classes.select("set_hash", "text_key.doc_id", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     known = placed.join(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
     return (rows.select("doc_id", "n_shingles", "set_hash").join(known.select("set_hash", "component_id"), "set_hash", "left")
