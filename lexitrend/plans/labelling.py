@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitrend.operators import history as H
 from lexitrend.operators import labelling as L
 from lexitrend.operators import scoring as S
 from lexitrend.operators.topics import TopicSet, topic_set
@@ -13,6 +16,8 @@ from lexitrend.settings import COMPAT, STANDARD, exists, materialize, work_path
 from lexitrend.sources import csv_files
 from lexitrend.sources.tables import read_parquet, read_table, table_path
 
+REPORT_DATES = tuple(dt.date(year, 1, 1) for year in range(2016, 2020))
+
 
 def _topics(spark: SparkSession, tables_dir: str) -> TopicSet:
     return topic_set(read_table(spark, tables_dir, "topics"))
@@ -82,6 +87,11 @@ def label_articles_compat(spark: SparkSession, tables_dir: str, n_docs: int = 30
                                      work_path(spark, "labels-compat"), n_docs=n_docs)
 
 
+def labels_as_of(spark: SparkSession, tables_dir: str, dates: Sequence[dt.date] = REPORT_DATES) -> DataFrame:
+    """Every article's label as it stood on past dates, so that old reports can be reproduced."""
+    return H.labels_as_of(read_table(spark, tables_dir, "articles"), _topics(spark, tables_dir), dates)
+
+
 def write_labels_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write standard labels as header-less CSV into a new folder and read them back."""
     labels = label_articles(spark, tables_dir)

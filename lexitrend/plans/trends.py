@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitrend.operators import article_trends as A
+from lexitrend.operators import history as H
 from lexitrend.operators import trends as T
 from lexitrend.operators.scoring import corpus_features
 from lexitrend.operators.topics import TopicSet, topic_set
@@ -164,6 +165,17 @@ def topic_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.topic_drift_by_month(labels, topics)
 
 
+def topic_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a topic's share of the news moves to a new level."""
+    return H.topic_change_points(topic_drift_by_month(spark, tables_dir))
+
+
+def topic_trend_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles by section, month and topic with all subtotals."""
+    _, labels, _ = _labelled_articles(spark, tables_dir)
+    return H.topic_trend_cube(labels)
+
+
 def topic_share_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, labels, _ = _labelled_articles(spark, tables_dir)
     return A.topic_share_by_section(labels)
