@@ -26,9 +26,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, linked from a similarity of 0.8."""
+    """Keep one document of each group of near copies, linked from a similarity of 0.8.
+
+    Of rows that repeat both id and text, one stays.
+    """
     copies = near_copies(docs, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("same text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "same text"]).select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
