@@ -60,6 +60,12 @@ def test_training_data_keeps_one_of_texts_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
 
 
+def test_training_data_keeps_one_of_repeated_rows(spark):
+    docs = documents(spark, ["a text that stands twice with one id", "another text"])
+    kept = keep_one_copy(spark, docs.union(docs), "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_few_pairs_at_the_threshold_are_passed_over():
     assert [least_matches(p) for p in (80, 85, 100)] == [25, 29, 48]
 
