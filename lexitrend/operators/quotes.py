@@ -34,7 +34,8 @@ def similar_texts(headlines: DataFrame, titles: DataFrame) -> DataFrame:
              .withColumn("shift", F.explode(F.expr("filter(sequence(-errors, errors), s -> abs(s) + abs(longer - s) <= errors)")))
              .where(f"{start} + shift >= 0 and {end} + shift <= length")
              .withColumn("piece", F.expr(f"substring(headline, {start} + shift + 1, {end} - {start})")))
-    return (moved.join(pieces, ["size", "place", "piece"])
+    # Spark takes the exploded rows for as few as their texts, and would broadcast any number of them.
+    return (moved.hint("merge").join(pieces, ["size", "place", "piece"])
             .select("headline", "title", F.expr("levenshtein(headline, title, errors)").alias("distance"))
             .where("distance >= 0").distinct())
 
