@@ -177,3 +177,20 @@ def mojibake_report(articles: DataFrame, sequences: Sequence[str] = MOJIBAKE_SEQ
         for i, seq in enumerate(sequences)
     ])
     return wide.select(F.inline(rows))
+
+
+def reconcile_deliveries(deliveries: DataFrame, articles: DataFrame) -> DataFrame:
+    """Versions whose number of arrived rows differs from the number that the feed announced.
+
+    deliveries: file_id, article_id, ingested_at. Returns file_id (the lowest that announces the
+    version, null if none), article_id, ingested_at, announced, arrived and status: missing,
+    unannounced, short or surplus. Both tables are counted in one grouping, without a join.
+    """
+    rows = (deliveries.select("file_id", *VERSION_KEY, F.lit(1).alias("announced"), F.lit(0).alias("arrived"))
+            .unionByName(articles.select(*VERSION_KEY, F.lit(0).alias("announced"), F.lit(1).alias("arrived")), allowMissingColumns=True))
+    status = (F.when(F.col("arrived") == 0, "missing").when(F.col("announced") == 0, "unannounced")
+              .when(F.col("arrived") < F.col("announced"), "short").otherwise("surplus"))
+    return (rows.groupBy(*VERSION_KEY)
+            .agg(F.min("file_id").alias("file_id"), F.sum("announced").alias("announced"), F.sum("arrived").alias("arrived"))
+            .where("announced != arrived")
+            .select("file_id", *VERSION_KEY, "announced", "arrived", status.alias("status")))

@@ -51,6 +51,15 @@ def late_arrivals(spark: SparkSession, tables_dir: str, max_delay_hours: float =
     return C.late_arrivals(_articles(spark, tables_dir), max_delay_hours)
 
 
+def reconcile_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare what arrived with the feed's own list; write the files to request again as a table."""
+    out = output_dir or work_path(spark, "reconciled-deliveries")
+    C.reconcile_deliveries(read_table(spark, tables_dir, "deliveries"), _articles(spark, tables_dir)).write.parquet(f"{out}/differences")
+    found = spark.read.parquet(f"{out}/differences")
+    found.where("status in ('missing', 'short')").select("file_id").distinct().write.parquet(f"{out}/files_to_request")
+    return found
+
+
 def section_daily_counts(spark: SparkSession, tables_dir: str, max_delay_hours: float = 48.0) -> DataFrame:
     return C.section_daily_counts(_articles(spark, tables_dir), max_delay_hours)
 

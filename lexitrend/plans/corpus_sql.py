@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the article-feed and corpus queries. View: articles."""
+"""Reference SQL (DuckDB) for the article-feed and corpus queries. Views: articles, deliveries."""
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES
 from lexitrend.plans.labelling_sql import CURRENT_CORPUS_CTE, _STOP
@@ -94,7 +94,17 @@ SELECT (row_number() OVER (ORDER BY df DESC, token))::INTEGER AS rank, token, df
 FROM f ORDER BY df DESC, token LIMIT 25
 """
 
+RECONCILE_DELIVERIES_SQL = """
+WITH d AS (SELECT article_id, ingested_at, min(file_id) AS file_id, count(*) AS n FROM deliveries GROUP BY ALL),
+a AS (SELECT article_id, ingested_at, count(*) AS n FROM articles GROUP BY ALL)
+SELECT file_id, article_id, ingested_at, coalesce(d.n, 0) AS announced, coalesce(a.n, 0) AS arrived,
+       CASE WHEN a.n IS NULL THEN 'missing' WHEN d.n IS NULL THEN 'unannounced'
+            WHEN a.n < d.n THEN 'short' ELSE 'surplus' END AS status
+FROM d FULL JOIN a USING (article_id, ingested_at) WHERE coalesce(d.n, 0) != coalesce(a.n, 0)
+"""
+
 CORPUS_SQL = {
+    "reconcile_deliveries": RECONCILE_DELIVERIES_SQL,
     "strip_mojibake": STRIP_MOJIBAKE_SQL,
     "drop_null_content": DROP_NULL_CONTENT_SQL,
     "dedupe_articles": DEDUPE_ARTICLES_SQL,
