@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
+
+from lexitrend.settings import stored
 
 LINE_KEY = ["order_id", "add_to_cart_order"]
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
@@ -131,3 +133,33 @@ def association_rules(lines: DataFrame, min_support: float = 0.01,
             .select(F.array_sort("antecedent").alias("antecedent"),
                     F.col("consequent")[0].alias("consequent"),
                     "confidence", "lift", "support"))
+
+
+def cart_sequences(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Sequences of two or more products that at least ``min_support`` of all orders follow.
+
+    A product's place in an order is its first one there. Returns products, n_orders, support and
+    share: of the orders with all these products, the part that took them in this sequence.
+
+    PrefixSpan finds the sequences in one projection per frequent beginning, and FP-growth counts
+    the same products in any sequence; a sequence is never more frequent than its products, so none
+    lacks its count.
+    """
+    carts = stored(
+        lines.where("product_id is not null").groupBy("order_id", "product_id")
+        .agg(F.min("add_to_cart_order").alias("place"))
+        .groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("place", "product_id"))).alias("placed"))
+        .select(F.col("placed.product_id").alias("items"),
+                F.transform("placed.product_id", lambda p: F.array(p)).alias("sequence")), "carts")
+    n_orders = lines.select(F.count_distinct("order_id")).scalar()
+    # Both algorithms round the support up to whole orders, so they get a hair less than asked for.
+    floor = min_support * (1 - 1e-9)
+    in_sequence = (PrefixSpan(minSupport=floor, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(carts)
+                   .where(F.size("sequence") > 1)
+                   .select(F.flatten("sequence").alias("products"), F.col("freq").alias("n_orders")))
+    together = (FPGrowth(itemsCol="items", minSupport=floor).fit(carts).freqItemsets
+                .select(F.array_sort("items").alias("items"), F.col("freq").alias("n_together")))
+    return (in_sequence.withColumn("items", F.array_sort("products")).join(together, "items")
+            .withColumn("support", F.col("n_orders") / n_orders)
+            .where(F.col("support") >= min_support)
+            .select("products", "n_orders", "support", (F.col("n_orders") / F.col("n_together")).alias("share")))

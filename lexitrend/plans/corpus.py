@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, clean_tokens
 from lexitrend.operators import corpus as C
+from lexitrend.operators import phrases as P
 from lexitrend.operators import related as R
 from lexitrend.operators import sketches as K
 from lexitrend.operators import topics as T
@@ -104,6 +105,11 @@ def emerging_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     return V.emerging_terms(_articles(spark, tables_dir), T.topic_terms(topics), k)
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str, max_words: int = 4, min_n: int = 5) -> DataFrame:
+    """Multi-word terms of the current corpus, to describe topics by phrases."""
+    return P.corpus_phrases(C.current_articles(_articles(spark, tables_dir)), max_words, min_n)
+
+
 def related_articles(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For every current article, up to ``k`` others that are closest to it in wording."""
     return R.related_articles(C.article_tokens(_articles(spark, tables_dir)), k)

@@ -57,3 +57,8 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 def association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01,
                       min_confidence: float = 0.2) -> DataFrame:
     return O.association_rules(_lines(spark, tables_dir), min_support, min_confidence)
+
+
+def cart_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """The products that shoppers often put into the cart one after another."""
+    return O.cart_sequences(_lines(spark, tables_dir), min_support)

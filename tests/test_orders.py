@@ -1,6 +1,6 @@
 """Frequent itemsets and rules against a brute-force count over small invented baskets."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -72,3 +72,20 @@ def test_baskets_and_orphans(spark, lines):
     assert sorted(r.product_id for r in orphans) == [4, 4, 4, 5, 5]
     share = {r.department: r.share for r in O.department_line_share(lines, products).collect()}
     assert sum(share.values()) == pytest.approx(1.0)
+
+
+def test_cart_sequences_equal_brute_force(spark):
+    carts = {1: [1, 2, 3], 2: [1, 3, 2], 3: [2, 1, 2], 4: [3], 5: [1, 2, 3, 4], 6: [4, 3, 2, 1], 7: [1, 2, 1, 3]}
+    rows = [(order, item, place, None) for order, items in carts.items() for place, item in enumerate(items, 1)]
+    lines = spark.createDataFrame(rows + rows[:3], ORDER_LINES_SCHEMA)
+    places = [list(dict.fromkeys(items)) for items in carts.values()]
+    expected = {}
+    for size in (2, 3, 4):
+        for sequence in permutations([1, 2, 3, 4], size):
+            together = [p for p in places if set(sequence) <= set(p)]
+            n = sum(tuple(i for i in p if i in sequence) == sequence for p in together)
+            if n / len(carts) >= 2 / 7:
+                expected[sequence] = (n, n / len(carts), n / len(together))
+    got = {tuple(r.products): (r.n_orders, r.support, r.share) for r in O.cart_sequences(lines, 2 / 7).collect()}
+    assert got == expected and len(max(got, key=len)) == 3
+    assert O.cart_sequences(lines.limit(0), 0.5).count() == 0
