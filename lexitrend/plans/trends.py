@@ -138,7 +138,14 @@ def run_label_and_trend_report(spark: SparkSession, articles_path: str, topics_p
     if exists(spark, output_dir):
         raise FileExistsError(f"output folder exists: {output_dir}")
     topics = topic_set(read_parquet(spark, topics_path, "topics"))
-    features = materialize(corpus_features(read_parquet(spark, articles_path, "articles"), topics))
+    return write_labels_and_trends(read_parquet(spark, articles_path, "articles"), topics, output_dir, years)
+
+
+def write_labels_and_trends(articles: DataFrame, topics: TopicSet, output_dir: str,
+                            years: Sequence[int] = T.DEFAULT_YEARS) -> DataFrame:
+    """Write ``labelled_articles`` and ``trend_report`` below ``output_dir``; returns the report."""
+    spark = articles.sparkSession
+    features = materialize(corpus_features(articles, topics))
     A.attach_year(A.labels_in_context(features, topics), "topic_id") \
         .write.mode("errorifexists").parquet(f"{output_dir}/labelled_articles")
     labelled = spark.read.parquet(f"{output_dir}/labelled_articles")

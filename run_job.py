@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lexitrend.operators.trends import DEFAULT_YEARS
-from lexitrend.plans.from_csv import label_articles_from_csv, trend_report_from_csv
+from lexitrend.plans.from_csv import analyse_corpus, label_articles_from_csv, trend_report_from_csv
 from lexitrend.plans.trends import print_trend_report
 
 
@@ -25,6 +25,15 @@ def arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     trend.add_argument("topics", help="CSV topic table: id, terms, weights")
     trend.add_argument("output", help="new folder for the report")
     trend.add_argument("--years", type=int, nargs="+", default=list(DEFAULT_YEARS))
+    analyse = jobs.add_parser("analyse", help="find the topics of a CSV corpus, label its articles and report trends")
+    analyse.add_argument("corpus", help="CSV files with article_id, title, content, published_at and ingested_at")
+    analyse.add_argument("output", help="new folder for topics (CSV), labelled articles and the report")
+    analyse.add_argument("--topics", type=int, default=20, help="number of topics")
+    analyse.add_argument("--terms", type=int, default=5, help="terms per topic")
+    analyse.add_argument("--seed", type=int, default=1)
+    analyse.add_argument("--years", type=int, nargs="+", default=list(DEFAULT_YEARS))
+    for job in (label, trend):
+        job.add_argument("--legacy", action="store_true", help="use the legacy arithmetic and label format")
     return parser.parse_args(argv)
 
 
@@ -32,9 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = arguments(argv)
     spark = SparkSession.builder.appName(args.job).getOrCreate()
     if args.job == "label-articles":
-        label_articles_from_csv(spark, args.corpus, args.topics, args.output, args.rejected)
+        label_articles_from_csv(spark, args.corpus, args.topics, args.output, args.rejected, args.legacy)
+    elif args.job == "trend-report":
+        print_trend_report(trend_report_from_csv(spark, args.headlines, args.topics, args.output, args.years, args.legacy))
     else:
-        print_trend_report(trend_report_from_csv(spark, args.headlines, args.topics, args.output, args.years))
+        print_trend_report(analyse_corpus(spark, args.corpus, args.output, args.topics, args.terms, args.seed, args.years))
 
 
 if __name__ == "__main__":

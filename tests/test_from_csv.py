@@ -42,6 +42,34 @@ def test_trend_report_from_csv(spark, tmp_path, capsys):
     assert "rain,storm" in capsys.readouterr().out
 
 
+def test_legacy_labels_and_their_report(spark, tmp_path):
+    corpus, topics = _files(tmp_path, corpus="title,content\na,rain rain storm\nb,match\nc,\n", topics=TOPICS)
+    out, report = work_path(spark, "csv-test"), work_path(spark, "csv-test")
+    run_job.main(["label-articles", corpus, topics, out, "--legacy"])
+    # Absent terms count as one occurrence, so the repeated word favours the other topic; the last topic writes 'none'.
+    assert {r.title: r.label for r in read_labels_csv(spark, out).collect()} == {"a": "none", "b": "rain,storm,"}
+    news, = _files(tmp_path, news='News,Topic,Year\na,"goal,match,",2016\nb,"goal,match",2016\n')
+    run_job.main(["trend-report", news, topics, report, "--legacy", "--years", "2016"])
+    assert {r.topic_id: r.n for r in spark.read.parquet(report).collect()} == {1: 0, 2: 1}
+
+
+def test_analysis_of_a_raw_corpus(spark, tmp_path):
+    day = "2016-05-01T10:00:00.000000Z"
+    rows = [f'{day},"{text}",{i},{day},t{i}' for i, text in enumerate(["rain storm wind\nrain", "goal match team"] * 15)]
+    rows += [f"{day},old words,0,2016-04-01T10:00:00.000000Z,t", f"{day},no id,,{day},t", f",rain wind,77,{day},"]
+    corpus, = _files(tmp_path, corpus="published_at,content,article_id,ingested_at,title\n" + "\n".join(rows) + "\n")
+    out = work_path(spark, "csv-test")
+    run_job.main(["analyse", corpus, out, "--topics", "2", "--terms", "3", "--years", "2016", "2017"])
+    report = {(r.topic_id, r.pub_year): (r.total, r.n, r.n_plus_one) for r in spark.read.parquet(f"{out}/trend_report").collect()}
+    assert set(report) == {(1, 2016), (1, 2017), (2, 2016), (2, 2017)}
+    assert sum(report[t, 2016][0] for t in (1, 2)) == 31 and sum(report[t, 2016][1] for t in (1, 2)) == 30
+    assert spark.read.parquet(f"{out}/rejected").count() == 1
+    # The topics found are a topic table that the other jobs take.
+    again = work_path(spark, "csv-test")
+    run_job.main(["label-articles", corpus, f"{out}/topics", again])
+    assert read_labels_csv(spark, again).where("label is not null").count() >= 31
+
+
 def test_missing_arguments_and_columns(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run_job.main(["label-articles"])
