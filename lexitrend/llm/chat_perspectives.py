@@ -35,9 +35,12 @@ def perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS,
     ``segment``, a speaker's views give the whole conversation. Turns with equal numbers are ordered
     by role and text, and exact repeats count once. A turn without a number stands alone, after
     the others (segment null), after the system turns and in the view of who wrote it. A null role reads ``unknown``, a null text is empty.
+    The marks ``<|`` and ``|>`` inside names and texts get a space between their characters, so that
+    only real turns have headers.
     """
     role = F.coalesce(F.when(F.trim("role") != "", F.lower(F.trim("role"))), F.lit("unknown"))
-    text = F.coalesce("text", F.lit(""))
+    role, text = (F.replace(F.replace(c, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+                  for c in (role, F.coalesce("text", F.lit(""))))
     alone = F.when(F.col("turn").isNull(), F.xxhash64(role, text))
     parts = (turns.select("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"), alone.alias("alone"),
                           F.struct("turn", role.alias("role"), text.alias("text")).alias("said"))

@@ -29,13 +29,14 @@ REACH = 2
 FEATURES = 4 * WIDTH + 4
 _RUNS = [(re.compile(p), r) for p, r in ((r"[^\W\d_a-zß-öø-ÿ]+", "X"), (r"[^\W\d_X]+", "x"),
                                          (r"\d+", "9"), (r"(.)\1+", r"\1\1"))]
+_WORD = re.compile(r"\S{1,64}")  # longer words, as in texts without white space, are cut into pieces
 
 
 class WordIds(dict):
     """Buckets of a word and of its shape, kept for words seen before."""
 
     def __missing__(self, word: str) -> int:
-        shape = word[:64]
+        shape = word
         for runs, mark in _RUNS:
             shape = runs.sub(mark, shape)
         if len(self) > 400_000:
@@ -51,7 +52,7 @@ def index_vectors() -> np.ndarray:
 
 
 def _words(text: str | None, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
-    words = (text or "").split()
+    words = _WORD.findall(text or "")
     both = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
     return both >> 32, both & 0xFFFFFFFF
 
