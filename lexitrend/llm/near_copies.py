@@ -99,7 +99,8 @@ def families(classes: DataFrame, least: int) -> DataFrame:
     """(node, component): classes that may agree on ``least`` coordinates, grouped by shared rare postings."""
     posts = classes.select("node", F.posexplode("signature").alias("at", "value"))
     shared = posts.groupBy("at", "value").agg(F.count("*").alias("n")).where("n > 1")
-    prefix = (posts.join(shared, ["at", "value"])
+    # Spark takes exploded rows for few and would send them all to the driver to broadcast them.
+    prefix = (posts.hint("merge").join(shared, ["at", "value"])
               .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "at", "value"))).alias("own"))
               .where(F.size("own") >= least)
               .select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - least + 1)).alias("post"))

@@ -1,10 +1,12 @@
 import math
 import random
+from importlib import import_module
 
 from corpus_pipeline import keep_one_copy
 from lexitrend.llm.components import connected
 from lexitrend.llm.decontamination import MASKS, passages, without_passages
 from lexitrend.llm.near_copies import least_matches, near_copies
+from lexitrend.settings import stored
 from tests.llm.builders import documents, odd_texts, sentence
 
 
@@ -151,3 +153,18 @@ def test_passages_equal_a_comparison_at_every_place(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
     found = passages(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 15
+
+
+def test_exploded_signatures_are_never_broadcast(spark, monkeypatch):
+    by_signature, plans = import_module("lexitrend.llm.near_copies"), []
+
+    def planned(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return stored(df, name)
+
+    monkeypatch.setattr(by_signature, "stored", planned)
+    rows = [(i, [i // 2] * by_signature.COORDINATES) for i in range(4)]
+    classes = stored(spark.createDataFrame(rows, "node bigint, signature array<int>"), "classes")  # a table of known size
+    found = by_signature.families(classes, 30)
+    assert {tuple(r) for r in found.collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
+    assert "Broadcast" not in dict(plans)["postings"]
