@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 
-from lexitrend.settings import stored
+from lexitrend.settings import parts_for, stored
 
+TASK_LINES = 500_000
 LINE_KEY = ["order_id", "add_to_cart_order"]
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
@@ -40,8 +41,9 @@ def product_order_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
     Lines are hashed once on (product_id, order_id): copies of a line share both, so the
     de-duplication and the per-(product, order) count run in place, and a hot product is
     still spread over its many orders. Only per-(product, order) partial counts move after.
+    A task gets about ``TASK_LINES`` lines, however many there are.
     """
-    by_pair = lines.repartition("product_id", "order_id")
+    by_pair = lines.repartition(parts_for(lines, TASK_LINES), "product_id", "order_id")
     per_order = (by_pair.dropDuplicates(LINE_KEY + ["product_id"])
                  .groupBy("product_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("_lines")))

@@ -114,6 +114,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def parts_for(df: DataFrame, rows: int) -> int:
+    """How many parts of about ``rows`` rows ``df`` makes, at least one for each core.
+
+    Dealt into so many parts, a larger table gives more tasks and not larger ones.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // rows + 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that Spark itself would write it to."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

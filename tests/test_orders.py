@@ -89,3 +89,11 @@ def test_cart_sequences_equal_brute_force(spark):
     got = {tuple(r.products): (r.n_orders, r.support, r.share) for r in O.cart_sequences(lines, 2 / 7).collect()}
     assert got == expected and len(max(got, key=len)) == 3
     assert O.cart_sequences(lines.limit(0), 0.5).count() == 0
+
+
+@pytest.mark.parametrize("query", [O.product_order_counts])
+def test_more_lines_make_more_tasks_not_larger_ones(spark, lines, monkeypatch, query):
+    monkeypatch.setattr(O, "TASK_LINES", 1)
+    products = spark.createDataFrame([(1, "a", "b", "c")], PRODUCTS_SCHEMA)
+    plan = query(lines, products)._jdf.queryExecution().executedPlan().toString()
+    assert f", {lines.count() + 1}), REPARTITION_BY_NUM" in plan
