@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 
+from lexitrend.operators.skew import join_per_key
 from lexitrend.settings import parts_for, stored
 
 TASK_LINES = 500_000
@@ -87,14 +88,15 @@ def department_line_share(lines: DataFrame, products: DataFrame) -> DataFrame:
 def order_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: product names of its lines sorted by code point, and its line count.
 
-    Each basket is one output row, so an order's lines meet in one task in any plan; the
-    lines are therefore hashed by order_id once, and de-duplication and collection run in
-    place.
+    A task gets about ``TASK_LINES`` lines, however many there are: a product on very many lines
+    is spread over several tasks to get its name. Only an order's own lines have to meet in one.
     """
     names = products.select("product_id", "product_name")
-    by_order = lines.repartition("order_id").dropDuplicates(LINE_KEY)
-    return (by_order.join(names, "product_id", "left")
-            .groupBy("order_id")
+    parts = parts_for(lines, TASK_LINES)
+    distinct = lines.select(*LINE_KEY, "product_id").repartition(parts, *LINE_KEY).dropDuplicates(LINE_KEY)
+    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return (join_per_key(distinct, names, "product_id", LINE_KEY, per_product)
+            .repartition(parts, "order_id").groupBy("order_id")
             .agg(F.sort_array(F.collect_list("product_name")).alias("basket"),
                  F.count(F.lit(1)).cast("bigint").alias("n_lines")))
 

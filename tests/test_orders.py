@@ -91,7 +91,7 @@ def test_cart_sequences_equal_brute_force(spark):
     assert O.cart_sequences(lines.limit(0), 0.5).count() == 0
 
 
-@pytest.mark.parametrize("query", [O.product_order_counts])
+@pytest.mark.parametrize("query", [O.product_order_counts, O.order_baskets])
 def test_more_lines_make_more_tasks_not_larger_ones(spark, lines, monkeypatch, query):
     monkeypatch.setattr(O, "TASK_LINES", 1)
     products = spark.createDataFrame([(1, "a", "b", "c")], PRODUCTS_SCHEMA)
