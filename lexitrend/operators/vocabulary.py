@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.functions.arrays import explode_present
+from lexitrend.functions.arrays import occurrences
 from lexitrend.functions.text import clean_tokens
 from lexitrend.functions.time import utc_month
 from lexitrend.operators.corpus import latest_versions
@@ -15,15 +15,10 @@ from lexitrend.settings import stored
 def corpus_document_frequencies(tokens: DataFrame) -> DataFrame:
     """df and cf per distinct token.
 
-    The per-article count is clustered on article_id (the corpus is already partitioned
-    by it); the per-token totals are partial aggregates, so frequent tokens are combined
-    on the map side.
+    Both are sums over the tokens of whole parts of the corpus, so a task holds each token once,
+    not once for every article.
     """
-    per_doc = (explode_present(tokens, "tokens", "token", "article_id")
-               .groupBy("article_id", "token").agg(F.count(F.lit(1)).alias("_c")))
-    return (per_doc.groupBy("token")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("df"),
-                 F.sum("_c").cast("bigint").alias("cf")))
+    return occurrences(tokens, "tokens", "token", "cf", "df").select("token", "df", "cf")
 
 
 def top_terms_by_document_frequency(freqs: DataFrame, k: int = 25, min_len: int = 4) -> DataFrame:

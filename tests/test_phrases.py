@@ -8,8 +8,11 @@ import duckdb
 import pytest
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, STOP_WORDS_EN
+from lexitrend.operators.corpus import article_tokens
 from lexitrend.operators.phrases import corpus_phrases
+from lexitrend.operators.vocabulary import corpus_document_frequencies
 from lexitrend.plans import corpus
+from tests import builders
 from tests.conftest import sf_dir
 
 TEXTS = [
@@ -70,3 +73,10 @@ def test_phrases_of_the_whole_corpus(spark):
                                 FROM '{folder}/articles.parquet' GROUP BY ALL""").fetchall())
     expected = plain_phrases(texts, 4, 5)
     assert rows_of(corpus.corpus_phrases(spark, folder)) == expected and expected
+
+
+def test_words_are_counted_without_a_list_for_each_article(spark):
+    articles = builders.articles(spark, [(1, "t", "big red dog, big red dog"), (2, "t", "red dog"), (3, "t", "")])
+    words = corpus_document_frequencies(article_tokens(articles))
+    assert {tuple(r) for r in words.collect()} == {("big", 1, 2), ("red", 2, 3), ("dog", 2, 3)}
+    assert "keys=[article_id" not in words._jdf.queryExecution().executedPlan().toString()
