@@ -13,13 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitrend.functions.arrays import explode_present
+from lexitrend.functions.arrays import occurrences
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, STOP_WORDS_EN, strip_sequences
 from lexitrend.settings import stored
 
 # The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
 SURE = 10.83
 
+TASK_ARTICLES = 4_000  # whose chains one task counts
+
 # A word, or whatever else stands between two words and is not white space.
 _WORD_OR_BREAK = r"(?U)[a-z0-9_]+|[^a-z0-9_\s]+"
 
@@ -56,18 +58,16 @@ def corpus_phrases(articles: DataFrame, max_words: int = 4, min_n: int = 5) -> D
     articles: article_id, content; one row per article. Returns phrase, n_words, n (occurrences),
     n_articles and g (the log-likelihood ratio, at least ``SURE``).
 
-    Chains are counted per article and then per phrase, both combined before they are shuffled, so
-    a phrase found everywhere costs as little as a rare one. The margins need every chain, also
+    Chains are combined before they are shuffled, so a phrase found everywhere costs as little as a
+    rare one. The margins need every chain, also
     rare ones; they are summed from the stored counts, and only phrases frequent enough look them up.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
-    found = explode_present(articles.select("article_id", chains("content", max_words).alias("chains")),
-                            "chains", "phrase", "article_id")
+    found = articles.select(chains("content", max_words).alias("chains"))
     last = F.substring_index("phrase", " ", -1)
     counts = stored(
-        found.groupBy("article_id", "phrase").agg(F.count("*").alias("n"))
-        .groupBy("phrase").agg(F.sum("n").alias("n"), F.count("*").alias("n_articles"))
+        occurrences(found, "chains", "phrase", "n", "n_articles")
         .select("phrase", (F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1).alias("n_words"),
                 F.expr("left(phrase, length(phrase) - length(substring_index(phrase, ' ', -1)) - 1)").alias("first_words"),
                 last.alias("last_word"), "n", "n_articles"), "chains")

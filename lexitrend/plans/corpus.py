@@ -14,7 +14,7 @@ from lexitrend.operators import related as R
 from lexitrend.operators import sketches as K
 from lexitrend.operators import topics as T
 from lexitrend.operators import vocabulary as V
-from lexitrend.settings import work_path
+from lexitrend.settings import parts_for, work_path
 from lexitrend.sources.tables import read_table
 
 
@@ -107,7 +107,9 @@ def emerging_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 
 def corpus_phrases(spark: SparkSession, tables_dir: str, max_words: int = 4, min_n: int = 5) -> DataFrame:
     """Multi-word terms of the current corpus, to describe topics by phrases."""
-    return P.corpus_phrases(C.current_articles(_articles(spark, tables_dir)), max_words, min_n)
+    articles = _articles(spark, tables_dir)
+    articles = articles.repartition(parts_for(articles, P.TASK_ARTICLES), "article_id")
+    return P.corpus_phrases(C.current_articles(articles), max_words, min_n)
 
 
 def related_articles(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from lexitrend.functions.text import MOJIBAKE_SEQUENCES, STOP_WORDS_EN
+from lexitrend.operators import phrases
 from lexitrend.operators.corpus import article_tokens
 from lexitrend.operators.phrases import corpus_phrases
 from lexitrend.operators.vocabulary import corpus_document_frequencies
@@ -75,8 +76,13 @@ def test_phrases_of_the_whole_corpus(spark):
     assert rows_of(corpus.corpus_phrases(spark, folder)) == expected and expected
 
 
-def test_words_are_counted_without_a_list_for_each_article(spark):
+def test_words_and_phrases_are_counted_without_a_list_for_each_article(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(phrases, "stored", lambda df, name: plans.append(df) or df)
     articles = builders.articles(spark, [(1, "t", "big red dog, big red dog"), (2, "t", "red dog"), (3, "t", "")])
+    phrases.corpus_phrases(articles, 2, 1)
     words = corpus_document_frequencies(article_tokens(articles))
     assert {tuple(r) for r in words.collect()} == {("big", 1, 2), ("red", 2, 3), ("dog", 2, 3)}
-    assert "keys=[article_id" not in words._jdf.queryExecution().executedPlan().toString()
+    assert {(r.phrase, r.n, r.n_articles) for r in plans[0].collect()} == {("big red", 2, 1), ("red dog", 3, 2)}
+    for df in (words, *plans):
+        assert "keys=[article_id" not in df._jdf.queryExecution().executedPlan().toString()
