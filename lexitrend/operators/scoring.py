@@ -53,14 +53,15 @@ def corpus_features(articles: DataFrame, topics: TopicSet, substring_terms: bool
     sub_terms (distinct topic terms found as substrings of the ','-joined tokens).
 
     The topic vocabulary is a checked, bounded set shipped to tasks as literals, so
-    matching is a hash probe per token inside generated code. In a large feed it runs on every
-    delivered version, so that only compact rows, not texts, are shuffled to pick the latest
-    version. A feed read by fewer tasks than there are cores is shuffled first: that costs little,
-    spreads the matching over all cores and skips superseded versions. Both give the same rows.
+    matching is a hash probe per token inside generated code. It runs on every delivered
+    version, so that only compact rows, not texts, are shuffled to pick the latest version. A feed
+    read by fewer tasks than there are cores is first spread over all of them, by article.
     """
     cores = articles.sparkSession.sparkContext.defaultParallelism
-    if topics.vocabulary is None or articles.rdd.getNumPartitions() < cores:
+    if topics.vocabulary is None:
         return article_features(current_articles(articles), topics, substring_terms)
+    if articles.rdd.getNumPartitions() < cores:
+        articles = articles.repartition("article_id")
     compact = article_features(articles.withColumn("_current", F.col("content").isNotNull()), topics,
                                substring_terms, keep=("ingested_at", "_current"))
     return latest_versions(compact).where("_current").drop("ingested_at", "_current")

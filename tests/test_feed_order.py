@@ -1,4 +1,4 @@
-"""The latest version is picked before or after matching, by the number of tasks that read the feed."""
+"""The latest version is picked alike whether few or many tasks read the feed."""
 
 import datetime as dt
 
