@@ -38,6 +38,27 @@ def test_later_searches_read_only_the_index_and_miss_nothing(spark, monkeypatch)
             assert all(abs(s + t) < 1e-8 for (_, _, s), (t, _) in zip(own, best))
 
 
+def test_stored_rows_do_not_grow_with_searches_times_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_ARTICLES", 5)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(12)]
+    articles = spark.createDataFrame([(i, rng.choices(words, k=30)) for i in range(400)], "article_id bigint, tokens array<string>")
+    index, rows = work_path(spark, "test-index"), []
+    search.write_word_index(articles, index)
+    keep = search.stored
+
+    def counted(df, name):
+        table = keep(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(search, "stored", counted)
+    asked = [f"{a} {b}" for a in words for b in words if a < b]
+    found = search.search(spark, index, spark.createDataFrame(list(enumerate(asked)), "search_id bigint, query string"), 3)
+    assert found.count() == 3 * len(asked)
+    assert max(rows) <= 3 * len(asked)
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
