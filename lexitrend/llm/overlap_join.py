@@ -33,6 +33,7 @@ DRAWN = 0.3  # of all possible shingles: those that show which sets are alone
 GROUP_SETS = 256
 GROUP_SHINGLES = 500_000
 CELL = ["component", "width", "i", "j"]
+MARKS = 1 << 26  # bits that tell which texts may be wanted; 8 MB at most
 
 
 def _sets(docs: DataFrame, keys: str, make: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
@@ -78,6 +79,22 @@ def may_link(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return classes.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= least).select("node", "text_key")
 
 
+def probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``text_key`` is in ``wanted``, and few others.
+
+    Each wanted text sets one of ``MARKS`` bits. Every task gets these, so that the other texts are
+    dropped where they are read, however many texts are wanted.
+    """
+    mark = F.pmod(F.col("text_key.text_hash"), F.lit(MARKS)) + 1
+    place = F.bitmap_bit_position(mark)
+    marks = (wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket"))
+             .agg(F.bitmap_construct_agg(place).alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return (texts.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket")
+            .where(is_set).select(*texts.columns))
+
+
 def listed(sets: DataFrame, percent: int) -> DataFrame:
     """(node, shingle, size, reach): each set under its rarest shingles.
 
@@ -199,7 +216,8 @@ def overlap_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
              F.first("n_shingles").alias("n_shingles"))
         .select("set_hash", "one.text_key", "n_shingles", F.monotonically_increasing_id().alias("node")), "overlap-classes")
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("text_key"), F.col("text").cast("string"))
-    found = (stored(may_link(rows, classes, percent), "overlap-wanted").join(texts, "text_key")
+    wanted = stored(may_link(rows, classes, percent), "overlap-wanted")
+    found = (wanted.join(probably_wanted(texts, wanted), "text_key")
              .dropDuplicates(["text_key"]).select("node", "text"))
     sets = stored(_sets(found, "node bigint", lambda own: (own.view(np.int64),), "shingles array<bigint>"), "overlap-sets")
     members = families(listed(sets, percent)).join(sets.select("node", F.size("shingles").alias("size")), "node")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lexitrend.llm import overlap_join as J
 from tests.llm.builders import documents, odd_texts, sentence
@@ -63,3 +64,14 @@ def test_rows_without_id_and_empty_table(spark):
     rows = J.overlap_groups(documents(spark, [text, text, None], [None, 7, None])).collect()
     assert {(r.doc_id, r.component_id) for r in rows} == {(7, 7), (None, 7), (None, None)}
     assert J.overlap_groups(documents(spark, [text]).where("false")).count() == 0
+
+
+def test_texts_that_are_not_wanted_are_dropped_where_they_are_read(spark):
+    key = F.struct(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text_hash")).alias("text_key")
+    texts = spark.range(20_000).select(key, F.col("id").cast("string").alias("text"))
+    wanted = texts.where("text_key.doc_id % 10 = 3").select("text_key")
+    kept = J.probably_wanted(texts, wanted)
+    ids = {int(r.text) for r in kept.collect()}
+    assert set(range(3, 20_000, 10)) <= ids and len(ids) < 2_100
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
