@@ -32,6 +32,8 @@ SHARE = 0.95
 WINDOW = 2_048
 PARTITION_ROWS = 8_192
 TOKENS_AT_ONCE = 4_096
+FEW_ROWS = 64  # tokens of so many articles in a window are compared pair by pair
+ENTRIES_AT_ONCE = 32_768
 
 
 def article_vectors(tokens: DataFrame) -> DataFrame:
@@ -51,11 +53,10 @@ def article_vectors(tokens: DataFrame) -> DataFrame:
                 .select("article_id", "token", ((1 + F.log("c")) * F.col("idf")).alias("weight"))
                 .where("weight > 0"))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    return stored(weighted.groupBy("article_id")
-                  .agg(F.collect_list(F.struct("token", "weight")).alias("parts"), length)
-                  .select("article_id", F.col("parts.token").alias("tokens"),
-                          F.transform("parts.weight", lambda w: w / F.col("length")).alias("weights")),
-                  "related-vectors")
+    return (weighted.groupBy("article_id")
+            .agg(F.collect_list(F.struct("token", "weight")).alias("parts"), length)
+            .select("article_id", F.col("parts.token").alias("tokens"),
+                    F.transform("parts.weight", lambda w: w / F.col("length")).alias("weights")))
 
 
 def drawn_tokens(order: int) -> Column:
@@ -69,25 +70,70 @@ def drawn_tokens(order: int) -> Column:
         chance = (F.shiftrightunsigned(luck, 11) + 0.5) / float(1 << 53)
         return F.struct((-F.log(chance) / (weight * weight)).alias("at"), luck.alias("luck"))
 
-    return F.slice(F.array_sort(F.zip_with("tokens", "weights", run)), 1, DRAWN)["luck"]
+    return F.slice(F.sort_array(F.zip_with("tokens", "weights", run)), 1, DRAWN)["luck"]
+
+
+def with_orders(vectors: DataFrame, orders: range) -> DataFrame:
+    """The vectors and their drawn tokens, written down: dealing articles into ranges reads an order twice."""
+    drawn = {f"drawn_{order}": drawn_tokens(order) for order in orders}
+    return stored(vectors.select("article_id", "tokens", "weights").withColumns(drawn), "related-vectors")
+
+
+def entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, token and weight of every entry."""
+    return (np.repeat(np.arange(len(vectors)), vectors.tokens.str.len()),
+            np.concatenate(vectors.tokens.to_list()), np.concatenate(vectors.weights.to_list()))
 
 
 def cosines(vectors: pd.DataFrame) -> np.ndarray:
-    """The cosine of each pair of rows, summed over a few thousand tokens at a time."""
-    rows = np.repeat(np.arange(len(vectors)), vectors.tokens.str.len())
-    columns = np.unique(np.concatenate(vectors.tokens.to_list()), return_inverse=True)[1]
-    weights = np.concatenate(vectors.weights.to_list())
+    """The cosine of each pair of different rows; what stands on the diagonal has no meaning.
+
+    Tokens of few rows are added pair by pair, the others by products of dense matrices.
+    """
+    n = len(vectors)
+    rows, tokens, weights = entries(vectors)
+    columns, sizes = np.unique(tokens, return_inverse=True, return_counts=True)[1:]
+    by_size = np.argsort(sizes, kind="stable")
+    sizes, columns = sizes[by_size], np.argsort(by_size)[columns]
     order = np.argsort(columns, kind="stable")
     rows, columns, weights = rows[order], columns[order], weights[order]
-    scores = np.zeros((len(vectors), len(vectors)))
-    for first in range(0, int(columns[-1]) + 1, TOKENS_AT_ONCE):
-        low, high = np.searchsorted(columns, (first, first + TOKENS_AT_ONCE))
-        dense = np.zeros((len(vectors), TOKENS_AT_ONCE))
-        dense[rows[low:high], columns[low:high] - first] = weights[low:high]
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    alone, few = np.searchsorted(sizes, (1, FEW_ROWS), side="right")
+    scores = np.zeros((n, n))
+    for first in range(starts[alone], starts[few], ENTRIES_AT_ONCE):
+        at = np.arange(first, min(first + ENTRIES_AT_ONCE, starts[few]))
+        partners = sizes[columns[at]]
+        left = np.repeat(at, partners)
+        right = np.arange(len(left)) + np.repeat(starts[columns[at]] - np.cumsum(partners) + partners, partners)
+        np.add.at(scores.reshape(-1), rows[left] * n + rows[right], weights[left] * weights[right])
+    for first in range(few, len(sizes), TOKENS_AT_ONCE):
+        last = min(first + TOKENS_AT_ONCE, len(sizes))
+        part = slice(starts[first], starts[last])
+        dense = np.zeros((n, last - first))
+        dense[rows[part], columns[part] - first] = weights[part]
         scores += dense @ dense.T
     return np.minimum(scores, 1.0)
 
 
+def cosines_with(sample: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+    """The cosine of each row of ``sample`` with each row of ``others``."""
+    def dense(vectors: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, part: np.ndarray) -> np.ndarray:
+        rows, tokens, weights = vectors
+        columns = np.minimum(np.searchsorted(part, tokens), len(part) - 1)
+        held = part[columns] == tokens
+        matrix = np.zeros((n, len(part)))
+        matrix[rows[held], columns[held]] = weights[held]
+        return matrix
+
+    left, right = entries(sample), entries(others)
+    shared = np.intersect1d(left[1], right[1])
+    scores = np.zeros((len(sample), len(others)))
+    for first in range(0, len(shared), TOKENS_AT_ONCE):
+        part = shared[first:first + TOKENS_AT_ONCE]
+        scores += dense(left, len(sample), part) @ dense(right, len(others), part).T
+    return np.minimum(scores, 1.0)
+
+
 def closest_in_windows(batches: Iterator[pd.DataFrame], k: int, window: int) -> Iterator[pd.DataFrame]:
     """The ``k`` closest of each article in each window; windows overlap by half."""
     def compare(vectors: pd.DataFrame) -> pd.DataFrame:
@@ -117,13 +163,13 @@ def best_sum(vectors: DataFrame, sample: pd.DataFrame, k: int, window: int) -> f
         for batch in batches:
             for first in range(0, len(batch), window):
                 others = batch[first:first + window]
-                scores = cosines(pd.concat([sample, others], ignore_index=True))[:len(sample), len(sample):]
+                scores = cosines_with(sample, others)
                 scores[sample.article_id.to_numpy()[:, None] == others.article_id.to_numpy()] = 0.0
                 best = -np.sort(-scores, axis=1)[:, :k]
                 yield pd.DataFrame({"article_id": np.repeat(sample.article_id.to_numpy(), best.shape[1]),
                                     "score": best.ravel()})
 
-    scores = vectors.mapInPandas(compare, "article_id bigint, score double")
+    scores = vectors.select("article_id", "tokens", "weights").mapInPandas(compare, "article_id bigint, score double")
     best = Window.partitionBy("article_id").orderBy(F.col("score").desc())
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .agg(F.sum("score")).first()[0])
@@ -136,7 +182,7 @@ def related_articles(tokens: DataFrame, k: int = 5, window: int = WINDOW) -> Dat
     above 0. All pairs are compared when the corpus fits into one window; otherwise some neighbours
     may be missed, at any size of the corpus about 5% of the sum of scores at most.
     """
-    vectors = article_vectors(tokens)
+    vectors = with_orders(article_vectors(tokens), range(ORDERS))
     n_vectors = vectors.count()
     partitions = max(1, n_vectors // PARTITION_ROWS)
 
@@ -144,7 +190,8 @@ def related_articles(tokens: DataFrame, k: int = 5, window: int = WINDOW) -> Dat
         return closest_in_windows(batches, k, window)
 
     def in_order(order: int) -> DataFrame:
-        return (vectors.withColumn("drawn", drawn_tokens(order)).repartitionByRange(partitions, "drawn", "article_id")
+        drawn = F.col(f"drawn_{order}").alias("drawn")
+        return (vectors.select("article_id", "tokens", "weights", drawn).repartitionByRange(partitions, "drawn", "article_id")
                 .sortWithinPartitions("drawn", "article_id").select("article_id", "tokens", "weights")
                 .mapInPandas(search, "article_id bigint, related_id bigint, score double"))
 
@@ -156,11 +203,12 @@ def related_articles(tokens: DataFrame, k: int = 5, window: int = WINDOW) -> Dat
 
     if n_vectors <= window:
         return closest([in_order(0)])
-    sample = vectors.orderBy(F.xxhash64("article_id")).limit(SAMPLE).toPandas()
+    sample = vectors.select("article_id", "tokens", "weights").orderBy(F.xxhash64("article_id")).limit(SAMPLE).toPandas()
     sampled = F.col("article_id").isin(sample.article_id.to_list())
     wanted = SHARE * best_sum(vectors, sample, k, window)
     orders, found = ORDERS, stored(closest([in_order(o) for o in range(ORDERS)]), "related")
     while (found.where(sampled).agg(F.sum("score")).first()[0] or 0.0) < wanted:
+        vectors = with_orders(vectors, range(orders, 2 * orders))
         more = [in_order(o) for o in range(orders, 2 * orders)]
         orders, found = 2 * orders, stored(closest([found.drop("rank"), *more]), "related")
     return found

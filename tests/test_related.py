@@ -2,11 +2,15 @@
 
 import math
 import random
+import time
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from lexitrend.operators.corpus import article_tokens
+from lexitrend.operators import related
 from lexitrend.operators.related import related_articles
 from lexitrend.plans import corpus
 from lexitrend.sources.tables import read_table
@@ -57,6 +61,33 @@ def test_single_neighbours_are_found_in_a_corpus_of_many_windows(spark):
     check(related_articles(tokens, 1, 16).collect(), all_cosines({i: words for i, (_, words) in enumerate(rows)}), 1, 0.9)
 
 
+def random_vectors(n, length, n_tokens):
+    rng = np.random.default_rng(3)
+    tokens = [rng.choice(n_tokens, length, replace=False) for _ in range(n)]
+    return pd.DataFrame({"article_id": range(n), "tokens": tokens, "weights": [rng.random(length) / length for _ in tokens]})
+
+
+@pytest.mark.parametrize("few", [1, 5, 1000])
+def test_cosines_of_rare_and_frequent_tokens(monkeypatch, few):
+    monkeypatch.setattr(related, "FEW_ROWS", few)
+    monkeypatch.setattr(related, "ENTRIES_AT_ONCE", 7)
+    monkeypatch.setattr(related, "TOKENS_AT_ONCE", 4)
+    vectors = random_vectors(30, 6, 50)
+    dense = np.zeros((30, 50))
+    for row, (tokens, weights) in enumerate(zip(vectors.tokens, vectors.weights)):
+        dense[row, tokens] = weights
+    others = ~np.eye(30, dtype=bool)
+    assert related.cosines(vectors)[others] == pytest.approx((dense @ dense.T)[others])
+    assert related.cosines_with(vectors[:8], vectors[8:]) == pytest.approx(dense[:8] @ dense[8:].T)
+
+
+def test_rare_tokens_cost_no_comparison_of_all_pairs():
+    vectors = random_vectors(2_000, 150, 150_000)
+    begun = time.process_time()
+    related.cosines(vectors)
+    assert time.process_time() - begun < 4
+
+
 def test_small_and_odd_articles(spark, tmp_path):
     rows = [(1, "a", "apple kiwi plum"), (2, "b", "apple kiwi plum"), (3, "c", "apple fig"), (4, None, ""),
             (5, "e", None), (6, "f", "the and of"), (7, "g", "walnut"), (8, "h", "date " * 30_000 + "fig")]
